@@ -36,7 +36,7 @@ def is_valid_iso_datetime(c: str | Column) -> Column:
     naming a real calendar date and time of day; NULL input gives false."""
     c = _col(c)
     shaped = F.coalesce(c.rlike(ISO_DATETIME_PATTERN), F.lit(False))
-    real_date = F.try_to_date(F.substring(c, 1, 10), F.lit("yyyy-MM-dd")).isNotNull()
+    real_date = F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd").isNotNull()
     real_time = (F.length(c) == 10) | F.try_to_timestamp(
         F.substring(c, 1, 19), F.lit("yyyy-MM-dd'T'HH:mm:ss")).isNotNull()
     return shaped & real_date & real_time
@@ -46,7 +46,7 @@ def event_day(c: str | Column) -> Column:
     """The calendar day a record happened on: the leading date of a valid ISO
     date or timestamp, else NULL."""
     c = _col(c)
-    return F.when(is_valid_iso_datetime(c), F.try_to_date(F.substring(c, 1, 10), F.lit("yyyy-MM-dd")))
+    return F.when(is_valid_iso_datetime(c), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
 
 
 def midnight(day: str | Column | dt.date) -> Column:

@@ -186,3 +186,42 @@ def reload_fact_day(spark: SparkSession, wh: Warehouse, rows: DataFrame, day: dt
     fact = key_facts(fact_rows(rows, (day, day)), built, at=None)
     write_fact_days(spark, fact, wh.fact, [day], loaded_at)
     return read_fact(spark, wh.fact)
+
+
+def snapshot_dimensions(spark: SparkSession, wh: Warehouse, rows: DataFrame, through: dt.date,
+                        run_ts: dt.datetime, order_by: Sequence[str] = LATEST_ROW_ORDER,
+                        specs: Sequence[DimensionSpec] = DIMENSIONS) -> dict[str, DataFrame]:
+    """One daily snapshot step of every dimension, on top of its stored history.
+
+    The source is each code's latest description among rows landed through
+    ``through``; the step runs at ``run_ts``.  The previous history is the
+    newest version folder (none on a first load); the new history goes to a
+    new folder and is returned, versioned, by short name.
+    """
+    landed = with_landing_day(rows).where(F.col(LANDING_DAY) <= F.lit(through))
+    built = {}
+    for spec in specs:
+        source = dims.latest_description(landed, spec.code, spec.desc, order_by, spec.id_name, spec.desc_name)
+        previous = wh.latest_version(spark, "history", spec.name)
+        history = None
+        if previous:
+            history = spark.read.parquet(previous).select(spec.id_name, spec.desc_name, "valid_from", "valid_to")
+        step = dims.snapshot(history, source, spec.id_name, [spec.desc_name],
+                             F.lit(run_ts).cast("timestamp_ntz"))
+        built[spec.name] = write_dimension(spark, wh, versioned(step, spec), spec)
+        dims.current_versions(built[spec.name]).createOrReplaceTempView(f"{spec.model}_current")
+    return built
+
+
+def load_star_day(spark: SparkSession, wh: Warehouse, rows: DataFrame, day: dt.date, run_ts: dt.datetime,
+                  order_by: Sequence[str] = LATEST_ROW_ORDER) -> dict[str, DataFrame]:
+    """The daily star load of ``day``: snapshot both dimensions, then write the
+    fact rows whose event day is ``day`` keyed to the current versions.
+
+    Histories are written before the fact; only ``day`` of the fact table is
+    replaced (cleared when it has no rows).  Returns the built dimensions.
+    """
+    built = snapshot_dimensions(spark, wh, rows, day, run_ts, order_by)
+    fact = key_facts(fact_rows(rows, (day, day)), built, at=None)
+    write_fact_days(spark, fact, wh.fact, [day], loaded_at=run_ts)
+    return built
