@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 QUERY_MODULES = (
     "daystar.plans.dimension_queries",
     "daystar.plans.star_queries",
+    "daystar.plans.landing_queries",
 )
 
 

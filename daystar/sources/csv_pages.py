@@ -1,0 +1,46 @@
+"""Split CSV page bodies into records, one body at a time.
+
+Python's ``csv`` module handles quoted commas, doubled quotes and quoted line
+breaks inside a body held in one string.  This module is shipped to Python
+workers by value, so executors need nothing installed beyond PySpark.
+"""
+
+from __future__ import annotations
+
+import csv
+import io
+import sys
+
+from pyspark import cloudpickle
+
+HEADER_KEY = "unique_key"
+
+
+def split_body(body, columns):
+    """``(header_ok, records, rows)`` of one body; rows are aligned to
+    ``columns``, with missing columns and empty fields as None."""
+    if body is None:
+        return True, 0, []
+    first_line = body.split("\n", 1)[0]
+    reader = csv.reader(io.StringIO(body, newline=""))
+    header = next(reader, None) or []
+    where = {name: i for i, name in enumerate(header)}
+    picks = [where.get(c) for c in columns]
+    rows = []
+    for rec in reader:
+        if not rec:
+            continue
+        rows.append([(rec[i] if i is not None and i < len(rec) and rec[i] != "" else None) for i in picks])
+    return HEADER_KEY in first_line, len(rows), rows
+
+
+def split_bodies(bodies, columns):
+    """Vectorised form over a pandas Series of bodies: a frame of header_ok,
+    lines and rows."""
+    import pandas as pd
+    out = [split_body(None if not isinstance(b, str) else b, columns) for b in bodies]
+    return pd.DataFrame({"header_ok": [o[0] for o in out], "lines": [o[1] for o in out],
+                         "rows": [o[2] for o in out]})
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
