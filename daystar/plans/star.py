@@ -143,11 +143,14 @@ def write_fact_days(spark: SparkSession, fact: DataFrame, path: str, days: Seque
     those days.  Days not named stay untouched.
     """
     stored = with_audit(fact, loaded_at)
-    present = {r[0] for r in fact.select("partition_date").distinct().collect()}
-    replace_partitions(stored, path, ["partition_date"])
     existing = {name.split("=", 1)[1] for name in list_subfolders(spark, path) if name.startswith("partition_date=")}
-    for day in days:
-        if day not in present and day.isoformat() in existing:
+    stale = [d for d in days if d.isoformat() in existing]
+    # Only days already in the table can need clearing; on a first load the
+    # extra pass over the batch's days is skipped.
+    present = {r[0] for r in fact.select("partition_date").distinct().collect()} if stale else set()
+    replace_partitions(stored, path, ["partition_date"])
+    for day in stale:
+        if day not in present:
             replace_partition(stored.limit(0), path, "partition_date", day)
 
 
@@ -206,8 +209,9 @@ def snapshot_dimensions(spark: SparkSession, wh: Warehouse, rows: DataFrame, thr
         history = None
         if previous:
             history = spark.read.parquet(previous).select(spec.id_name, spec.desc_name, "valid_from", "valid_to")
+        # The source is grouped by non-NULL code, so it is valid by construction.
         step = dims.snapshot(history, source, spec.id_name, [spec.desc_name],
-                             F.lit(run_ts).cast("timestamp_ntz"))
+                             F.lit(run_ts).cast("timestamp_ntz"), validate=False)
         built[spec.name] = write_dimension(spark, wh, versioned(step, spec), spec)
         dims.current_versions(built[spec.name]).createOrReplaceTempView(f"{spec.model}_current")
     return built
