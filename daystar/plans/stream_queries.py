@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from daystar.functions.dates import as_day
 from daystar.plans.settings import CURRENT_SPAN
