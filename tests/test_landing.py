@@ -145,3 +145,26 @@ def test_streams_survive_restart(spark, scratch):
         if day not in expected or at > expected[day][0]:
             expected[day] = (at, i)
     assert final == {d: v[1] for d, v in expected.items()}
+
+
+def test_feed_file_readers(spark, scratch):
+    from daystar.sources.files import read_csv_feed, read_json_feed
+
+    # Made-up feed files: a quoted multi-line CSV field and JSON objects with keys in any order.
+    csv_path = os.path.join(scratch, "day.csv")
+    with open(csv_path, "w") as f:
+        f.write('incident_zip,unique_key,resolution_description\n07030,5,"a, ""b""\nc"\nN/A,6,\n')
+    got = read_csv_feed(spark, csv_path, [("unique_key", "bigint"), ("incident_zip", "string"),
+                                          ("resolution_description", "string"), ("city", "string")],
+                        null_tokens=["N/A"]).orderBy("unique_key").collect()
+    assert [tuple(r) for r in got] == [(5, "07030", 'a, "b"\nc', None), (6, None, None, None)]
+    json_path = os.path.join(scratch, "day.json")
+    with open(json_path, "w") as f:
+        json.dump([{"pd_cd": "1", "arrest_key": "9", "x": 1}, {"arrest_key": "8"}], f)
+    rows = sorted((r.arrest_key, r.pd_cd) for r in read_json_feed(spark, json_path).collect())
+    assert rows == [("8", None), ("9", "1")]
+    bad_path = os.path.join(scratch, "bad.json")
+    with open(bad_path, "w") as f:
+        f.write('[{"arrest_key": "1"')
+    with pytest.raises(Exception):
+        read_json_feed(spark, bad_path).collect()
