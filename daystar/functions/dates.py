@@ -21,6 +21,16 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def instant(at: dt.datetime | dt.date) -> Column:
+    """A fixed wall-clock time as ``timestamp_ntz``.
+
+    Written as text: a Python datetime passed to Spark as it is would be
+    shifted by the time zone of the machine that plans the job.
+    """
+    moment = at if isinstance(at, dt.datetime) else dt.datetime.combine(at, dt.time())
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def day_prefix(c: str | Column) -> Column:
     """First ten characters of a partition key (``YYYY-MM-DD``)."""
     return F.substring(_col(c), 1, 10)

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 SLICE_BYTES = 8_000_000
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut ``batch`` into runs of rows holding about ``SLICE_BYTES`` of ``column``."""
+def text_slices(batch: pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut ``batch`` into runs of rows holding about ``size`` bytes of ``text``."""
     start = held = 0
-    for row, value in enumerate(pc.binary_length(batch.column(column)).to_pylist()):
-        if held and held + (value or 0) > SLICE_BYTES:
+    for row, value in enumerate(pc.binary_length(batch.column("text")).to_pylist()):
+        if held and held + (value or 0) > size:
             yield batch.slice(start, row - start)
             start, held = row, 0
         held += value or 0
@@ -25,7 +25,8 @@ def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.Reco
         yield batch.slice(start)
 
 
-def map_texts(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], dict]], schema: str) -> DataFrame:
+def map_texts(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], dict]], schema: str,
+              slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Apply a per-worker function to slices of ``df``, which has a ``text`` column.
 
     ``make`` runs once in each task and returns the function; that function
@@ -40,7 +41,7 @@ def map_texts(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], dict]
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, slice_bytes):
                 columns = work(part)
                 yield pa.RecordBatch.from_arrays(
                     [c if isinstance(c, pa.Array) else pa.array(c, type=f.type)

@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daystar.functions.dates import next_midnight
+from daystar.functions.dates import instant, next_midnight
 from daystar.functions.keys import open_flag, version_key
 
 HISTORY_COLUMNS = ("valid_from", "valid_to")
@@ -101,7 +101,7 @@ def snapshot(history: DataFrame | None, source: DataFrame, key: str, check_cols:
     """
     if validate:
         validate_snapshot_source(source, key)
-    ts = run_ts if isinstance(run_ts, Column) else F.lit(run_ts).cast("timestamp_ntz")
+    ts = run_ts if isinstance(run_ts, Column) else instant(run_ts)
     cols = [key, *check_cols]
     src = source.select(*cols)
     if history is None:
@@ -223,7 +223,7 @@ def current_versions(dim: DataFrame) -> DataFrame:
 
 def versions_valid_at(history: DataFrame, at: dt.datetime | Column) -> DataFrame:
     """Versions valid at an instant: ``valid_from <= at < valid_to`` or open."""
-    t = at if isinstance(at, Column) else F.lit(at).cast("timestamp_ntz")
+    t = at if isinstance(at, Column) else instant(at)
     return history.where((F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (t < F.col("valid_to"))))
 
 

@@ -22,6 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daystar.functions.dates import instant
 from daystar.session import BROADCAST_ROW_LIMIT, bounded_broadcast
 
 
@@ -40,7 +41,7 @@ def lookup_key(fact: DataFrame, dim: DataFrame, code: str, dim_id: str, sk: str,
         cond = F.col(code) == F.col("_lk_id")
         joined = fact.join(bounded_broadcast(side, broadcast_limit), cond, "left")
     else:
-        at_col = at if isinstance(at, Column) else F.lit(at).cast("timestamp_ntz")
+        at_col = at if isinstance(at, Column) else instant(at)
         side = dim.select(F.col(dim_id).alias("_lk_id"), F.col(sk).alias("_lk_sk"),
                           F.col("valid_from").alias("_lk_from"), F.col("valid_to").alias("_lk_to"))
         fact = fact.withColumn("_lk_at", at_col)

@@ -39,7 +39,7 @@ def _balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the whole table with ``df``: only this batch's rows and schema survive."""
-    writer = _balanced(df, partition_by).write.mode("overwrite")
+    writer = _balanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -110,6 +110,6 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def with_audit(df: DataFrame, loaded_at: dt.datetime | None = None, loaded_by: str = "daystar") -> DataFrame:
-    """Add ``_loaded_at`` (the run time, or now) and a constant ``_loaded_by``."""
-    at = F.lit(loaded_at).cast("timestamp") if loaded_at is not None else F.current_timestamp()
+    """Add ``_loaded_at`` (the run time in the session's time zone, or now) and a constant ``_loaded_by``."""
+    at = F.lit(loaded_at.isoformat(sep=" ")).cast("timestamp") if loaded_at is not None else F.current_timestamp()
     return df.withColumns({"_loaded_at": at, "_loaded_by": F.lit(loaded_by)})

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daystar.functions.dates import next_midnight
+from daystar.functions.dates import instant, next_midnight
 from daystar.operators import dimensions as dims
 from daystar.operators.writers import publish_view, replace_table, with_audit
 from daystar.plans.settings import CURRENT_SPAN, DIMENSIONS, KY, LATEST_ROW_ORDER, PD, DimensionSpec
@@ -163,7 +163,7 @@ def snapshot_pd_step(spark: SparkSession, folder: str) -> DataFrame:
                                        LATEST_ROW_ORDER, PD.id_name, PD.desc_name)
 
     first = dims.snapshot(None, source_through(STEP_HISTORY_THROUGH), PD.id_name, [PD.desc_name],
-                          F.lit(STEP_HISTORY_THROUGH + dt.timedelta(days=1)).cast("timestamp_ntz"))
+                          instant(STEP_HISTORY_THROUGH + dt.timedelta(days=1)))
     before = wh.new_version("history", "pd")
     replace_table(first, before)
     step = dims.snapshot(spark.read.parquet(before), source_through(STEP_SOURCE_THROUGH), PD.id_name,

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daystar.functions.dates import as_day, event_day, is_valid_iso_datetime
+from daystar.functions.dates import as_day, event_day, instant, is_valid_iso_datetime
 from daystar.operators.staging import arrests_of_event_day, stage_arrests, stage_requests
 from daystar.operators.writers import (
     append_increment,
@@ -23,7 +23,13 @@ from daystar.plans.landing import arrest_batch, land_arrest_pages, land_request_
 from daystar.plans.settings import CURRENT_SPAN, DAILY_JOBS
 from daystar.plans.star import Warehouse
 from daystar.sources import payloads as pg
-from daystar.sources.feeds import ARREST_FIELDS, REQUEST_FIELDS, REQUEST_PAGE_FIELD_TYPES, read_table
+from daystar.sources.feeds import (
+    ARREST_FIELDS,
+    ARREST_LANDED_SCHEMA,
+    REQUEST_FIELDS,
+    REQUEST_PAGE_FIELD_TYPES,
+    read_table,
+)
 from daystar.sources.routing import route_by_year
 
 
@@ -43,7 +49,7 @@ def land_arrest_days(spark: SparkSession, folder: str) -> DataFrame:
     days with an unreadable counting page write nothing."""
     wh = Warehouse.fresh(spark, "arrest_landing")
     path, _ = land_arrest_pages(spark, wh, _payloads(spark, folder))
-    return spark.read.parquet(path).select(*ARREST_FIELDS, "partition_date")
+    return spark.read.schema(ARREST_LANDED_SCHEMA).parquet(path).select(*ARREST_FIELDS, "partition_date")
 
 
 def land_request_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,7 +84,7 @@ def page_load_report(spark: SparkSession, folder: str) -> DataFrame:
     arrests = (pg.read_arrest_pages(counting.where(F.col("feed") == pg.ARRESTS))
                .select("feed", "partition_key", F.size("records").alias("_n"), "readable"))
     requests = (pg.read_request_pages(counting.where(F.col("feed") == pg.REQUESTS), REQUEST_PAGE_FIELD_TYPES)
-                .select("feed", "partition_key", F.col("lines").alias("_n"), F.lit(True).alias("readable")))
+                .select("feed", "partition_key", F.size("rows").alias("_n"), F.lit(True).alias("readable")))
     per_day = (arrests.unionByName(requests).groupBy("feed", "partition_key")
                .agg(F.sum("_n").alias("_n"), F.bool_and("readable").alias("_ok")))
     days = payloads.select("feed", "partition_key").distinct().join(per_day, ["feed", "partition_key"], "left")
@@ -243,9 +249,9 @@ def request_day_windows(spark: SparkSession, folder: str, day: dt.date = WINDOW_
     23:59:59) and the half-open day window."""
     rows = read_table(spark, folder, "request_feed")
     created = F.try_to_timestamp(F.col("created_date"), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSS")).cast("timestamp_ntz")
-    start = F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz")
-    end = F.lit(dt.datetime.combine(day + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
-    last = F.lit(dt.datetime.combine(day, dt.time(23, 59, 59))).cast("timestamp_ntz")
+    start = instant(day)
+    end = instant(day + dt.timedelta(days=1))
+    last = instant(dt.datetime.combine(day, dt.time(23, 59, 59)))
     in_day = rows.withColumn("_created", created).where((F.col("_created") >= start) & (F.col("_created") < end))
     return in_day.select(
         "unique_key", "created_date", as_day("partition_date").alias("partition_date"),

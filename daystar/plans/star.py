@@ -20,13 +20,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daystar.functions.dates import as_day, event_day, next_midnight
+from daystar.functions.dates import as_day, event_day, instant, next_midnight
 from daystar.operators import dimensions as dims
 from daystar.operators.facts import enrich
 from daystar.operators.writers import replace_partition, replace_partitions, replace_table, with_audit
 from daystar.plans.settings import DIMENSIONS, LATEST_ROW_ORDER, DimensionSpec
 from daystar.session import list_subfolders, new_run_folder
-from daystar.sources.feeds import ARREST_FACT_ATTRIBUTES, ARREST_FACT_COLUMNS, ARREST_FIELDS
+from daystar.sources.feeds import ARREST_FACT_ATTRIBUTES, ARREST_FACT_SCHEMA, ARREST_FIELDS
 
 LANDING_DAY = "_landing_day"
 
@@ -155,8 +155,11 @@ def write_fact_days(spark: SparkSession, fact: DataFrame, path: str, days: Seque
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
-    """The fact table in its published column order."""
-    return spark.read.option("basePath", path).parquet(path).select(*ARREST_FACT_COLUMNS)
+    """The fact table in its published column order.
+
+    The schema is given, as a first load without rows leaves no file to read it from.
+    """
+    return spark.read.schema(ARREST_FACT_SCHEMA).option("basePath", path).parquet(path)
 
 
 def day_range(span: tuple[dt.date, dt.date]) -> list[dt.date]:
@@ -211,7 +214,7 @@ def snapshot_dimensions(spark: SparkSession, wh: Warehouse, rows: DataFrame, thr
             history = spark.read.parquet(previous).select(spec.id_name, spec.desc_name, "valid_from", "valid_to")
         # The source is grouped by non-NULL code, so it is valid by construction.
         step = dims.snapshot(history, source, spec.id_name, [spec.desc_name],
-                             F.lit(run_ts).cast("timestamp_ntz"), validate=False)
+                             instant(run_ts), validate=False)
         built[spec.name] = write_dimension(spark, wh, versioned(step, spec), spec)
         dims.current_versions(built[spec.name]).createOrReplaceTempView(f"{spec.model}_current")
     return built

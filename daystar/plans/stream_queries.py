@@ -11,13 +11,13 @@ from daystar.sources.feeds import ARREST_FIELDS, REQUEST_FIELDS
 from daystar.streaming import fact_day_stream, land_stream, latest_state_folder, upsert_stream
 
 
-def _source(folder: str, table: str) -> tuple[str, str]:
-    """The folder to stream and the file pattern of one table in it."""
-    return folder.rstrip("/"), f"{table}.parquet"
+def _source(folder: str, table: str) -> str:
+    """The path of one table for a stream.
 
-
-def _schema(spark: SparkSession, source: tuple[str, str]):
-    return spark.read.parquet(f"{source[0]}/{source[1]}").schema
+    A table is a single file or a folder of part files.  Streams read folders
+    only; a pattern that matches the table's name alone serves both.
+    """
+    return f"{folder.rstrip('/')}/{table}.parque[t]"
 
 
 def _day_as_date(df: DataFrame) -> DataFrame:
@@ -30,8 +30,8 @@ def stream_land_arrests(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "arrest_stream")
     source = _source(folder, "arrest_feed")
     target = wh.table("raw", "arrests")
-    land_stream(spark, source[0], _schema(spark, source), target, wh.table("checkpoints", "arrests"),
-                transform=_day_as_date, files_per_trigger=1, file_glob=source[1])
+    land_stream(spark, source, spark.read.parquet(source).schema, target, wh.table("checkpoints", "arrests"),
+                transform=_day_as_date)
     return spark.read.parquet(target).select(*ARREST_FIELDS, "partition_date", "fetched_at")
 
 
@@ -41,8 +41,8 @@ def stream_land_requests(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "request_stream")
     source = _source(folder, "request_feed")
     target = wh.table("staging", "requests")
-    land_stream(spark, source[0], _schema(spark, source), target, wh.table("checkpoints", "requests"),
-                transform=_day_as_date, files_per_trigger=1, file_glob=source[1])
+    land_stream(spark, source, spark.read.parquet(source).schema, target, wh.table("checkpoints", "requests"),
+                transform=_day_as_date)
     return spark.read.parquet(target).select(*REQUEST_FIELDS, "partition_date", "fetched_at")
 
 
@@ -53,9 +53,8 @@ def stream_request_state(spark: SparkSession, folder: str) -> DataFrame:
     source = _source(folder, "request_feed")
     root = wh.table("state", "requests")
     columns = [*REQUEST_FIELDS, "partition_date", "fetched_at"]
-    upsert_stream(spark, source[0], _schema(spark, source), root, wh.table("checkpoints", "state"),
-                  "unique_key", "fetched_at", transform=lambda df: _day_as_date(df).select(*columns),
-                  files_per_trigger=1, file_glob=source[1])
+    upsert_stream(spark, source, spark.read.parquet(source).schema, root, wh.table("checkpoints", "state"),
+                  "unique_key", "fetched_at", transform=lambda df: _day_as_date(df).select(*columns))
     latest = latest_state_folder(spark, root)
     return spark.read.parquet(latest).select(*columns)
 
@@ -65,8 +64,8 @@ def stream_fact_days(spark: SparkSession, folder: str) -> DataFrame:
     rebuilding the fact days it touches."""
     wh = Warehouse.fresh(spark, "fact_stream")
     source = _source(folder, "arrest_feed")
-    fact_day_stream(spark, source[0], _schema(spark, source), wh, wh.table("checkpoints", "fact"),
-                    CURRENT_SPAN, files_per_trigger=1, file_glob=source[1])
+    fact_day_stream(spark, source, spark.read.parquet(source).schema, wh, wh.table("checkpoints", "fact"),
+                    CURRENT_SPAN)
     return read_fact(spark, wh.fact)
 
 

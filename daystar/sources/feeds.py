@@ -27,6 +27,8 @@ ARREST_RECORD_SCHEMA = T.StructType(
 # Columns of an arrest after landing: the record plus its landing day.
 ARREST_LANDED_COLUMNS = ARREST_FIELDS + ["partition_date"]
 
+ARREST_LANDED_SCHEMA = T.StructType([*ARREST_RECORD_SCHEMA, T.StructField("partition_date", T.DateType())])
+
 # The 13 descriptive arrest columns a fact row copies unchanged.
 ARREST_FACT_ATTRIBUTES = [
     "law_code", "law_cat_cd", "arrest_boro", "arrest_precinct", "jurisdiction_code",
@@ -40,6 +42,10 @@ ARREST_FACT_COLUMNS = (
     + ARREST_FACT_ATTRIBUTES + ["partition_date"]
 )
 
+ARREST_FACT_SCHEMA = T.StructType([
+    T.StructField(name, GEOCODE_TYPE if name == "geocoded_column" else
+                  T.DateType() if name == "partition_date" else T.StringType()) for name in ARREST_FACT_COLUMNS])
+
 # The service-request feed's 41 columns, in feed order, with their types.
 REQUEST_FIELD_TYPES = [
     ("unique_key", "bigint"), ("created_date", "string"), ("closed_date", "string"),

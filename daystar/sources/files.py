@@ -8,6 +8,7 @@ bound by name: a CSV header or JSON key missing from a file gives NULL.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,20 +22,28 @@ def read_csv_feed(spark: SparkSession, paths: str | Sequence[str],
     """CSV files with a header; quoted fields may hold commas, doubled quotes
     and line breaks.
 
-    Every column is read as text and bound by its header name, then cast by
-    name to ``field_types`` (``try_cast``: a bad value becomes NULL).  Text
-    equal to one of ``null_tokens`` becomes NULL.
+    Every file is bound by its own header and read as text, then cast to
+    ``field_types``; a value that is no such number fails the read.  Text equal
+    to one of ``null_tokens`` becomes NULL.  A folder or pattern stands for its
+    files, whose names the session's driver lists.
     """
-    raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-           .option("inferSchema", False).csv(list(paths) if not isinstance(paths, str) else paths))
-    have = set(raw.columns)
-    cols = []
-    for name, kind in field_types:
-        value = F.col(f"`{name}`") if name in have else F.lit(None).cast("string")
-        if null_tokens:
-            value = F.when(value.isin(list(null_tokens)), F.lit(None)).otherwise(value)
-        cols.append((value if kind == "string" else value.try_cast(kind)).alias(name))
-    return raw.select(*cols)
+    def typed(path: str) -> DataFrame:
+        raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+               .option("inferSchema", False).csv(path))
+        cols = []
+        for name, kind in field_types:
+            value = F.col(f"`{name}`") if name in raw.columns else F.lit(None).cast("string")
+            if null_tokens:
+                value = F.when(value.isin(list(null_tokens)), F.lit(None)).otherwise(value)
+            if kind != "string":
+                number = value.try_cast(kind)
+                bad = F.raise_error(F.concat(F.lit(f"{name} is no {kind}: "), value)).cast(kind)
+                value = F.when(value.isNotNull() & number.isNull(), bad).otherwise(number)
+            cols.append(value.alias(name))
+        return raw.select(*cols)
+
+    named = spark.read.format("binaryFile").load([paths] if isinstance(paths, str) else list(paths)).select("path")
+    return reduce(DataFrame.unionByName, [typed(row["path"]) for row in sorted(named.collect())])
 
 
 def read_json_feed(spark: SparkSession, paths: str | Sequence[str],

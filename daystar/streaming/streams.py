@@ -27,28 +27,25 @@ from daystar.sources.feeds import ARREST_FIELDS
 BATCH_COLUMN = "_batch"
 
 
-def _reader(spark: SparkSession, source: str, schema: T.StructType, files_per_trigger: int | None,
-            file_glob: str | None = None):
+def _reader(spark: SparkSession, source: str, schema: T.StructType, files_per_trigger: int | None):
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(source)
 
 
 def land_stream(spark: SparkSession, source: str, schema: T.StructType, target: str, checkpoint: str,
                 transform: Callable[[DataFrame], DataFrame] = lambda df: df,
                 partition_by: Sequence[str] = ("partition_date",),
-                files_per_trigger: int | None = None, file_glob: str | None = None) -> None:
-    """Land every Parquet file under ``source`` (matching ``file_glob``) into ``target`` and stop.
+                files_per_trigger: int | None = None) -> None:
+    """Land every Parquet file that ``source`` (a path or pattern) matches into ``target`` and stop.
 
     Runs with ``availableNow``: all input present at start is processed in
     micro-batches, then the query ends.  Rerunning with the same checkpoint
     after a stop continues where it left off; the file sink's commit log
     keeps every row exactly once.
     """
-    stream = transform(_reader(spark, source, schema, files_per_trigger, file_glob))
+    stream = transform(_reader(spark, source, schema, files_per_trigger))
     query = (stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
              .partitionBy(*partition_by).trigger(availableNow=True).start(target))
     query.awaitTermination()
@@ -73,7 +70,7 @@ def latest_state_folder(spark: SparkSession, root: str, before: int | None = Non
 
 def upsert_stream(spark: SparkSession, source: str, schema: T.StructType, state_root: str, checkpoint: str,
                   key: str, order_col: str, transform: Callable[[DataFrame], DataFrame] = lambda df: df,
-                  files_per_trigger: int | None = None, file_glob: str | None = None) -> None:
+                  files_per_trigger: int | None = None) -> None:
     """Maintain the newest row per ``key`` from a stream of rows.
 
     Each micro-batch is merged with the state left by the previous batch and
@@ -87,7 +84,7 @@ def upsert_stream(spark: SparkSession, source: str, schema: T.StructType, state_
         state = spark.read.parquet(previous) if previous else None
         replace_table(merge_latest(state, transform(batch), key, order_col), _epoch_folder(state_root, epoch))
 
-    stream = _reader(spark, source, schema, files_per_trigger, file_glob)
+    stream = _reader(spark, source, schema, files_per_trigger)
     query = (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -95,7 +92,7 @@ def upsert_stream(spark: SparkSession, source: str, schema: T.StructType, state_
 
 def fact_day_stream(spark: SparkSession, source: str, schema: T.StructType, wh: Warehouse, checkpoint: str,
                     span: tuple[dt.date, dt.date], order_by: Sequence[str] = LATEST_ROW_ORDER,
-                    files_per_trigger: int | None = None, file_glob: str | None = None) -> None:
+                    files_per_trigger: int | None = None) -> None:
     """Feed the arrest star from landed rows read as a stream.
 
     Each micro-batch is appended to the landing table (``raw/arrests``, by
@@ -134,7 +131,7 @@ def fact_day_stream(spark: SparkSession, source: str, schema: T.StructType, wh:
                     .select(*ARREST_FIELDS, F.col("_event_day").alias("partition_date")))
         write_fact_days(spark, as_of_event_day(day_rows, built), wh.fact, touched)
 
-    stream = _reader(spark, source, schema, files_per_trigger, file_glob)
+    stream = _reader(spark, source, schema, files_per_trigger)
     query = (stream.writeStream.foreachBatch(rebuild).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
