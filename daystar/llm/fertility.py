@@ -16,6 +16,7 @@ Null texts count as empty and fail; a null language is a language of its own.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -95,6 +96,12 @@ class WordPieces:
         return np.fromiter(map(self._index.__getitem__, words), np.int64, len(words))
 
 
+@lru_cache(maxsize=1)
+def word_pieces(path: str) -> WordPieces:
+    """The worker's ``WordPieces``, kept with its memory for later tasks."""
+    return WordPieces(path)
+
+
 def repeated_words(places: np.ndarray, window: int = WINDOW) -> int:
     """Words that lie in a window found twice or more in one text."""
     count = len(places) - window + 1
@@ -126,7 +133,7 @@ def measure(docs: DataFrame, vocabulary: str, group: str = "lang", id_column: st
     """
 
     def make():
-        pieces = WordPieces(vocabulary)
+        pieces = word_pieces(vocabulary)
 
         def figures(text: str) -> tuple:
             words = text.encode("utf-8", "surrogatepass").split()
@@ -170,7 +177,7 @@ def judge(docs: DataFrame, vocabulary: str, group: str = "lang", id_column: str
     quartiles = measured.where("not base_failed").groupBy("band").agg(
         *(F.percentile_approx(m, [0.25, 0.75], 1000).alias(f"{m}_band") for m in MEASURES))
     outside = F.lit(False)
-    widening = F.sqrt(F.greatest(F.lit(1.0), SETTLED_TOKENS / F.col("n_tokens")))
+    widening = F.sqrt(F.greatest(F.lit(1.0), SETTLED_TOKENS / F.greatest("n_tokens", F.lit(1))))
     for name in MEASURES:
         low, high = F.col(f"{name}_band")[0], F.col(f"{name}_band")[1]
         reach = F.greatest(BAND_WIDTH * (high - low), F.lit(LEAST_REACH[name])) * widening
