@@ -66,13 +66,26 @@ class WordPieces:
         self.ids: list[bytes] = []
         self.figures = np.zeros((1024, 5), np.int64)  # pieces, byte pieces, characters, symbols, letters
 
-    def _cut(self, words: list[str]) -> list[np.ndarray]:
-        """Piece ids of each word: one call for all, cut where a piece opens a word."""
+    def _cut(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of all words in a row, and where each word starts: one call,
+        cut where a piece opens a word."""
         ids = np.array(self._model.encode(" ".join(words)), np.int64)
         starts = np.flatnonzero(self._opens[ids])
         if len(starts) == len(words) and starts[0] == 0:
-            return np.split(ids, starts[1:])
-        return [np.array(self._model.encode(word), np.int64) for word in words]  # some word holds an opening mark
+            return ids, starts
+        each = [self._model.encode(word) for word in words]  # some word holds an opening mark
+        return np.concatenate(each).astype(np.int64), np.cumsum([0, *map(len, each[:-1])])
+
+    def _learn(self, words: list[bytes]) -> None:
+        texts = [w.decode("utf-8", "replace") for w in words]
+        ids, starts = self._cut(texts)
+        ends, raw = np.append(starts[1:], len(ids)), ids.astype("<u4").tobytes()
+        first = len(self.ids)
+        self._index.update(zip(words, range(first, first + len(words))))
+        self.ids += [raw[4 * a:4 * b] for a, b in zip(starts.tolist(), ends.tolist())]
+        self.figures[first:first + len(words)] = np.column_stack([
+            ends - starts, np.add.reduceat(self._is_byte[ids].astype(np.int64), starts), [len(t) for t in texts],
+            [len(_SYMBOLS.findall(t)) for t in texts], [len(t) if t.isalnum() else len(_LETTERS.findall(t)) for t in texts]])
 
     def look_up(self, words: list[bytes]) -> np.ndarray:
         """Places of the words in ``ids`` and ``figures``."""
@@ -83,16 +96,11 @@ class WordPieces:
         distinct = set(words)
         if len(self._index) + len(distinct) > REMEMBERED:
             self.forget()
-        new = sorted(w for w in distinct if w not in self._index)
+        new = [w for w in distinct if w not in self._index]
         while len(self.figures) < len(self._index) + len(new):
             self.figures = np.concatenate([self.figures, np.zeros_like(self.figures)])
         for part in range(0, len(new), 4096):
-            texts = [w.decode("utf-8", "replace") for w in new[part:part + 4096]]
-            for word, text, ids in zip(new[part:part + 4096], texts, self._cut(texts)):
-                place = self._index[word] = len(self.ids)
-                self.ids.append(ids.astype("<u4").tobytes())
-                self.figures[place] = len(ids), np.count_nonzero(self._is_byte[ids]), len(text), len(
-                    _SYMBOLS.findall(text)), len(_LETTERS.findall(text))
+            self._learn(new[part:part + 4096])
         return np.fromiter(map(self._index.__getitem__, words), np.int64, len(words))
 
 
@@ -107,17 +115,20 @@ def repeated_words(places: np.ndarray, window: int = WINDOW) -> int:
     count = len(places) - window + 1
     if count < 2:
         return 0
-    # Windows get equal numbers where equal: the number of a window is that of
-    # the pair (window one word shorter, next word).
-    number = places
+    # Windows grow by a word at a time; only those that still have an equal go on.
+    starts, number, words = np.arange(count), places[:count], int(places.max()) + 1
     for more in range(1, window):
-        number = np.unique(number[:len(places) - more] * (places.max() + 1) + places[more:], return_inverse=True)[1]
-        if more < window - 1 and len(number) == number.max() + 1:
-            return 0  # already all different
-    again = np.bincount(number)[number] > 1
+        key = number * words + places[starts + more]
+        ordered = np.sort(key)
+        twice = ordered[1:][ordered[1:] == ordered[:-1]]
+        if not len(twice):
+            return 0
+        number = np.searchsorted(twice, key)
+        again = twice[np.minimum(number, len(twice) - 1)] == key
+        starts, number = starts[again], number[again]
     covered = np.zeros(len(places), bool)
     for step in range(window):
-        covered[step:step + count] |= again
+        covered[starts + step] = True
     return int(covered.sum())
 
 
