@@ -11,6 +11,8 @@ Null texts count as empty; an empty text has no ids.  Nothing is trained.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -65,12 +67,12 @@ def sentencepiece_model(ranks: dict[bytes, int]) -> bytes:
 class ByteBpe:
     """Encodes texts to ids and decodes ids to bytes, remembering frequent pre-tokens."""
 
-    def __init__(self, ranks: dict[bytes, int], model: bytes | None = None):
+    def __init__(self, ranks: dict[bytes, int]):
         import regex
         import sentencepiece
 
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._merge = sentencepiece.SentencePieceProcessor(model_proto=model or sentencepiece_model(ranks)).encode
+        self._merge = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(ranks)).encode
         self._ranks = ranks
         self._bytes = sorted(ranks, key=ranks.get)
         self._alphabet = byte_alphabet()
@@ -113,6 +115,12 @@ class ByteBpe:
         return b"".join(map(self._bytes.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+@lru_cache(maxsize=1)
+def _codec(pieces: tuple[bytes, ...]) -> ByteBpe:
+    """The worker's codec for pieces in order of rank, kept for its later tasks."""
+    return ByteBpe({piece: rank for rank, piece in enumerate(pieces)})
+
+
 def encode_documents(docs: DataFrame, vocabulary: str, id_column: str = "doc_id") -> DataFrame:
     """Encode every text and decode its ids again.
 
@@ -123,10 +131,10 @@ def encode_documents(docs: DataFrame, vocabulary: str, id_column: str = "doc_id"
     columns are not read, whatever their names.
     """
     ranks = read_ranks(vocabulary)
-    shared = docs.sparkSession.sparkContext.broadcast((ranks, sentencepiece_model(ranks)))
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(sorted(ranks, key=ranks.get)))
 
     def make():
-        codec = ByteBpe(*shared.value)
+        codec = _codec(shared.value)
 
         def work(part: pa.RecordBatch) -> dict:
             tokens = [codec.encode(text or "") for text in part.column("text").to_pylist()]

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daystar.session import new_run_folder
 
+LINKS_PER_FILE = 250_000
+LEAST_FILES = 8
+
 
 def _stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back: cuts the lineage and
@@ -15,22 +18,19 @@ def _stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(f"{folder}/{name}")
 
 
-def _hang_on_smallest(links: DataFrame, upward: bool) -> DataFrame:
-    """Link the neighbours of every node to the smallest node among them and itself.
+def _hang_lower(links: DataFrame) -> DataFrame:
+    """One round over links from larger nodes ``a`` to smaller ones ``b``.
 
-    With ``upward`` only larger neighbours move, else smaller ones and the node
-    itself.  Minima are aggregated before the shuffle and joined back, so a
-    node with very many neighbours is no group that one task must hold.
+    First every ``b`` gives way to its own smallest neighbour; minima are
+    aggregated before the shuffle and joined, so a node on which very many
+    others hang is no group that one task must hold.  Then each ``a`` and its
+    smaller neighbours, of which it has few, hang on the smallest of them.
     """
-    around = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))) if upward else links
-    lowest = around.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-    joined = around.join(lowest, "a")
-    if upward:
-        moved = joined.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-    else:
-        moved = joined.select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(
-            lowest.select("a", F.col("low").alias("b")))
-    return moved.where("a > b").distinct()
+    lowest = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
+    raised = links.join(lowest, F.col("b") == F.col("node"), "left").select("a", F.coalesce("low", "b").alias("b"))
+    least = F.min("b").over(Window.partitionBy("a"))
+    ends = raised.select(least.alias("least"), "a", "b").select("least", F.explode(F.array("a", "b")).alias("end"))
+    return ends.where("end > least").select(F.col("end").alias("a"), F.col("least").alias("b")).distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -39,8 +39,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of one orderable type, the ends of each link;
     direction, repeats and loops do not matter.  Returns ``node`` and
     ``component`` for every node that is not the smallest of its component.
-    Alternates two steps that hang nodes on smaller ones until every node
-    hangs on its component's smallest; each round about squares the reach.
+    Hangs nodes on smaller ones, round after round, until every node hangs on
+    its component's smallest; each round about squares the reach.
     """
     folder = new_run_folder(links.sparkSession, "components")
     first, second = (F.col(f"`{c}`") for c in links.columns)
@@ -52,4 +52,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         if summary == seen or not summary[0]:
             return current.select(F.col("a").alias("node"), F.col("b").alias("component"))
         seen, rounds = summary, rounds + 1
-        current = _stored(_hang_on_smallest(_hang_on_smallest(current, True), False), folder, f"round-{rounds}")
+        # Links only become fewer; small graphs need few files.
+        files = max(LEAST_FILES, summary[0] // LINKS_PER_FILE)
+        current = _stored(_hang_lower(current).coalesce(files), folder, f"round-{rounds}")

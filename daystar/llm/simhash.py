@@ -12,7 +12,7 @@ at most 2 lie in the lower segment or at most 1 lies in the upper one.
 
 Rows that meet under a value are compared in full, in blocks.  Equal
 fingerprints are one entry from the start, and a group of linked entries leaves
-as a tree of links, so neither copies nor dense groups are written out as pairs.
+as a star of links, so neither copies nor dense groups are written out as pairs.
 
 Null texts count as empty; texts without words have fingerprint zero and are
 linked like any others.
@@ -93,9 +93,9 @@ def _file_under(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["segment", "place", "mark", "probe"])
 
 
-def _tree(marks: np.ndarray, probe: np.ndarray) -> Iterator[tuple[int, int]]:
+def _stars(marks: np.ndarray, probe: np.ndarray) -> list[tuple[int, int]]:
     """Links that connect what is within ``MAX_BITS`` among entries of one place:
-    a tree for each connected group, not its pairs."""
+    each connected group as a star around its smallest mark, not as pairs."""
     above = list(range(len(marks)))
 
     def top(node: int) -> int:
@@ -110,8 +110,8 @@ def _tree(marks: np.ndarray, probe: np.ndarray) -> Iterator[tuple[int, int]]:
             for a, b in zip(*(x.tolist() for x in np.nonzero(near))):
                 a, b = top(a + start), top(b + other)
                 if a != b:
-                    above[b] = a
-                    yield int(marks[a]), int(marks[b])
+                    above[max(a, b)] = min(a, b)
+    return [(int(marks[a]), int(marks[top(a)])) for a in range(len(marks)) if above[a] != a]
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +123,8 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts, ends = np.concatenate([[0], changed]), np.concatenate([changed, [len(place)]])
         found = []
         for a, b in zip(*(x[ends - starts > 1].tolist() for x in (starts, ends))):
-            found += _tree(marks[a:b].view("<u8"), probe[a:b])
+            order = np.argsort(marks[a:b])
+            found += _stars(marks[a:b][order].view("<u8"), probe[a:b][order])
         pairs = np.array(found, "<u8").reshape(-1, 2).view("<i8")
         return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0].copy()), pa.array(pairs[:, 1].copy())], names=["a", "b"])
 

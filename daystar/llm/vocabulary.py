@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import json
+from functools import lru_cache
 
 import numpy as np
 
@@ -41,8 +42,12 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in (line.split() for line in file if line.strip())}
 
 
+@lru_cache(maxsize=2)
 def rank_encoder(path: str):
-    """An encoder over the file's pieces; it merges by rank, as the vocabulary defines."""
+    """An encoder over the file's pieces; it merges by rank, as the vocabulary defines.
+
+    A worker builds it once and keeps it for its later tasks.
+    """
     import tiktoken
 
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(path), special_tokens={})
