@@ -10,6 +10,7 @@ strategy they use:
                             overwrite); an empty batch changes nothing
 ``replace_partition``       replace one named day; an empty batch clears it
 ``append_increment``        append the batch, never touching earlier rows
+``append_following``        append the batch; the table takes on the batch's columns
 ``reload``                  empty the table and refill it, keeping its own columns
 ==========================  ===================================================
 
@@ -28,8 +29,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from daystar.operators.schema import align_to
 from daystar.session import path_exists
 
 
@@ -90,17 +91,32 @@ def append_increment(df: DataFrame, path: str, partition_by: Sequence[str] = ())
     writer.parquet(path)
 
 
-def reload(df: DataFrame, path: str, target_schema: T.StructType) -> None:
-    """Empty the table and refill it with ``df`` in the table's own columns.
+def reload(df: DataFrame, path: str) -> None:
+    """Empty the stored table at ``path`` and refill it with ``df`` in the table's own columns.
 
-    Columns of ``df`` the target lacks are dropped; target columns ``df``
-    lacks are NULL.  Matching is by name.
+    Columns of ``df`` the table lacks are dropped; table columns ``df`` lacks
+    are NULL.  Matching is by name.
     """
-    fields = {f.name for f in df.schema.fields}
-    aligned = df.select(*[
-        (F.col(f.name) if f.name in fields else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in target_schema.fields])
-    aligned.write.mode("overwrite").parquet(path)
+    replace_table(align_to(df, df.sparkSession.read.parquet(path).schema), path)
+
+
+def read_growing(spark: SparkSession, path: str) -> DataFrame:
+    """A table written by ``append_following``, in its present columns."""
+    layout = spark.read.parquet(f"{path}/layout").schema
+    return spark.read.schema(layout).parquet(f"{path}/rows")
+
+
+def append_following(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Append ``df`` to a table that takes on the columns of its newest batch.
+
+    The table keeps its layout beside its rows.  When a batch brings other
+    columns, only the layout is written anew: earlier rows, which are never
+    read or rewritten, have NULL in new columns and no longer show removed ones.
+    """
+    layout = f"{path}/layout"
+    if not path_exists(df.sparkSession, layout) or df.sparkSession.read.parquet(layout).dtypes != df.dtypes:
+        replace_table(df.limit(0), layout)
+    append_increment(df, f"{path}/rows", partition_by)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

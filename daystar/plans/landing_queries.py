@@ -8,9 +8,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daystar.functions.dates import as_day, event_day, instant, is_valid_iso_datetime
-from daystar.operators.staging import arrests_of_event_day, stage_arrests, stage_requests
+from daystar.operators.staging import (
+    ARREST_STAGE_RENAMES,
+    arrests_of_event_day,
+    increment,
+    stage_arrests,
+    stage_requests,
+)
 from daystar.operators.writers import (
+    append_following,
     append_increment,
+    ensure_table,
+    read_growing,
     reload,
     replace_partition,
     replace_partitions,
@@ -209,7 +218,8 @@ def stage_arrest_day(spark: SparkSession, folder: str, day: dt.date = STAGE_DAY)
     wh = Warehouse.fresh(spark, "stage_arrests")
     staged = with_audit(stage_arrests(arrests_of_event_day(read_table(spark, folder, "arrest_feed"), day)))
     path = wh.table("staging", "arrests")
-    reload(staged, path, staged.schema)
+    ensure_table(spark, staged, path)
+    reload(staged, path)
     return spark.read.parquet(path).drop("_loaded_at", "_loaded_by")
 
 
@@ -241,6 +251,31 @@ def stage_requests_append(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(path).select(*REQUEST_FIELDS, "partition_date")
 
 
+def extend_staged_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Grow the staged request table over many runs while the feed's columns change.
+
+    The table starts with the days landed from pages, in the pages' columns;
+    each later run appends one landed day of the full feed, reading that day
+    alone, and the table follows the feed's columns.  Nothing is deduplicated.
+    """
+    path = Warehouse.fresh(spark, "growing_requests").table("staging", "requests")
+    append_following(with_audit(land_request_days(spark, folder)), path, ["partition_date"])
+    feed = read_table(spark, folder, "request_feed")
+    for day, in sorted(feed.select("partition_date").distinct().collect()):
+        append_following(with_audit(stage_requests(increment(feed, day, incremental=True))), path, ["partition_date"])
+    return read_growing(spark, path).select(*REQUEST_FIELDS, "partition_date")
+
+
+def reload_fixed_stage(spark: SparkSession, folder: str, day: dt.date = STAGE_DAY) -> DataFrame:
+    """Refill a staged table made in the archive's columns with one event day of
+    the current feed; the table keeps its own columns."""
+    path = Warehouse.fresh(spark, "fixed_stage").table("staging", "arrests")
+    archive = read_table(spark, folder, "arrest_archive").drop("partition_date", "fetched_at")
+    replace_table(with_audit(archive.withColumnsRenamed(ARREST_STAGE_RENAMES)), path)
+    reload(with_audit(stage_arrests(arrests_of_event_day(read_table(spark, folder, "arrest_feed"), day))), path)
+    return spark.read.parquet(path).drop("_loaded_at", "_loaded_by")
+
+
 WINDOW_DAY = dt.date(2025, 7, 15)
 
 
@@ -273,6 +308,6 @@ __all__ = [
     "land_arrest_days", "land_request_days", "malformed_pages", "page_attempts", "page_load_report",
     "replace_loaded_days", "route_arrests_by_year", "sync_archive_schema", "invalid_arrest_dates",
     "day_coverage", "days_to_rerun", "late_arrest_rows", "duplicate_landed_arrests", "request_key_duplicates",
-    "stage_arrest_day", "stage_request_day", "stage_requests_append", "request_day_windows",
+    "extend_staged_requests", "reload_fixed_stage", "stage_arrest_day", "stage_request_day", "stage_requests_append", "request_day_windows",
     "upsert_request_state",
 ]

@@ -15,6 +15,7 @@ QUERY_MODULES = (
     "daystar.plans.dimension_queries",
     "daystar.plans.star_queries",
     "daystar.plans.landing_queries",
+    "daystar.plans.page_loads",
     "daystar.plans.report_queries",
     "daystar.plans.stream_queries",
 )
