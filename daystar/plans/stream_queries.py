@@ -8,7 +8,7 @@ from daystar.functions.dates import as_day
 from daystar.plans.settings import CURRENT_SPAN
 from daystar.plans.star import Warehouse, read_fact
 from daystar.sources.feeds import ARREST_FIELDS, REQUEST_FIELDS
-from daystar.streaming import fact_day_stream, land_stream, latest_state_folder, upsert_stream
+from daystar.streaming import fact_day_stream, land_stream, read_state, upsert_stream
 
 
 def _source(folder: str, table: str) -> str:
@@ -55,8 +55,10 @@ def stream_request_state(spark: SparkSession, folder: str) -> DataFrame:
     columns = [*REQUEST_FIELDS, "partition_date", "fetched_at"]
     upsert_stream(spark, source, spark.read.parquet(source).schema, root, wh.table("checkpoints", "state"),
                   "unique_key", "fetched_at", transform=lambda df: _day_as_date(df).select(*columns))
-    latest = latest_state_folder(spark, root)
-    return spark.read.parquet(latest).select(*columns)
+    state = read_state(spark, root)
+    if state is None:
+        state = _day_as_date(spark.read.parquet(source)).limit(0)
+    return state.select(*columns)
 
 
 def stream_fact_days(spark: SparkSession, folder: str) -> DataFrame:

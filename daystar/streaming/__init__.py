@@ -15,8 +15,8 @@ sink that makes replays harmless:
 from daystar.streaming.streams import (
     fact_day_stream,
     land_stream,
-    latest_state_folder,
+    read_state,
     upsert_stream,
 )
 
-__all__ = ["land_stream", "upsert_stream", "fact_day_stream", "latest_state_folder"]
+__all__ = ["land_stream", "upsert_stream", "fact_day_stream", "read_state"]

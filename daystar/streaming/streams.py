@@ -25,6 +25,10 @@ from daystar.session import list_subfolders, path_exists
 from daystar.sources.feeds import ARREST_FIELDS
 
 BATCH_COLUMN = "_batch"
+PART_COLUMN = "_part"
+
+# Parts of a keyed state.  Fixed for the life of a state: keys keep their part.
+STATE_PARTS = 64
 
 
 def _reader(spark: SparkSession, source: str, schema: T.StructType, files_per_trigger: int | None):
@@ -55,17 +59,23 @@ def _epoch_folder(root: str, epoch: int) -> str:
     return f"{root.rstrip('/')}/epoch={epoch:020d}"
 
 
-def latest_state_folder(spark: SparkSession, root: str, before: int | None = None) -> str | None:
-    """Newest complete state folder under ``root`` (optionally older than
-    batch ``before``)."""
-    names = [n for n in list_subfolders(spark, root) if n.startswith("epoch=")]
-    if before is not None:
-        names = [n for n in names if int(n.split("=", 1)[1]) < before]
-    for name in reversed(names):
+def _newest_parts(spark: SparkSession, root: str, before: int | None = None) -> dict[str, str]:
+    """The newest complete folder of each part of the state (optionally older than batch ``before``)."""
+    newest: dict[str, str] = {}
+    for name in reversed([n for n in list_subfolders(spark, root) if n.startswith("epoch=")]):
         folder = f"{root.rstrip('/')}/{name}"
-        if path_exists(spark, f"{folder}/_SUCCESS"):
-            return folder
-    return None
+        if (before is None or int(name.split("=", 1)[1]) < before) and path_exists(spark, f"{folder}/_SUCCESS"):
+            for part in list_subfolders(spark, folder):
+                newest.setdefault(part, f"{folder}/{part}")
+        if len(newest) == STATE_PARTS:
+            break
+    return newest
+
+
+def read_state(spark: SparkSession, root: str) -> DataFrame | None:
+    """The state that ``upsert_stream`` keeps under ``root``; None before its first row."""
+    parts = _newest_parts(spark, root)
+    return spark.read.parquet(*parts.values()) if parts else None
 
 
 def upsert_stream(spark: SparkSession, source: str, schema: T.StructType, state_root: str, checkpoint: str,
@@ -73,16 +83,22 @@ def upsert_stream(spark: SparkSession, source: str, schema: T.StructType, state_
                   files_per_trigger: int | None = None) -> None:
     """Maintain the newest row per ``key`` from a stream of rows.
 
-    Each micro-batch is merged with the state left by the previous batch and
-    the result is written to a folder named after the batch id.  A batch
-    replayed after a failure reads the same previous state and rewrites the
+    The state is split into parts by a hash of the key.  Each micro-batch is
+    merged with the parts its keys fall in, as earlier batches left them, and
+    only these are written, to a folder named after the batch id.  A batch
+    replayed after a failure reads the same previous parts and rewrites the
     same folder, and the merge keeps the greatest ``order_col`` per key, so
     late rows never replace newer ones and no batch counts twice.
     """
+    part = F.pmod(F.xxhash64(key), F.lit(STATE_PARTS)).alias(PART_COLUMN)
+
     def merge(batch: DataFrame, epoch: int) -> None:
-        previous = latest_state_folder(spark, state_root, before=epoch)
-        state = spark.read.parquet(previous) if previous else None
-        replace_table(merge_latest(state, transform(batch), key, order_col), _epoch_folder(state_root, epoch))
+        rows = transform(batch)
+        touched = [f"{PART_COLUMN}={r[0]}" for r in rows.select(part).distinct().collect()]
+        stored = _newest_parts(spark, state_root, before=epoch)
+        previous = [stored[name] for name in touched if name in stored]
+        merged = merge_latest(spark.read.parquet(*previous) if previous else None, rows, key, order_col)
+        replace_table(merged.select("*", part), _epoch_folder(state_root, epoch), [PART_COLUMN])
 
     stream = _reader(spark, source, schema, files_per_trigger)
     query = (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
 import os
 
@@ -15,7 +16,7 @@ from daystar.operators.writers import append_increment, replace_partition, repla
 from daystar.plans.landing import arrest_batch, request_batch
 from daystar.plans.star import Warehouse
 from daystar.sources.routing import route_by_year
-from daystar.streaming import land_stream, latest_state_folder, upsert_stream
+from daystar.streaming import land_stream, read_state, upsert_stream
 
 PAYLOAD_SCHEMA = ("payload_id bigint, feed string, partition_key string, page_offset bigint, page_limit int, "
                   "requested_at timestamp, http_status int, content_type string, body string")
@@ -137,8 +138,10 @@ def test_streams_survive_restart(spark, scratch):
     # A late row with an older fetch time must not replace the newer state.
     spark.createDataFrame([(99, "2025-06-01", dt.datetime(2000, 1, 1))], schema).coalesce(1) \
         .write.mode("append").parquet(src)
+    before = set(glob.glob(f"{state}/epoch=*/_part=*"))
     upsert_stream(spark, src, schema, state, sckpt, "partition_date", "fetched_at", files_per_trigger=1)
-    final = {r.partition_date: r.k for r in spark.read.parquet(latest_state_folder(spark, state)).collect()}
+    assert len(set(glob.glob(f"{state}/epoch=*/_part=*")) - before) == 1, "one key touches one part"
+    final = {r.partition_date: r.k for r in read_state(spark, state).collect()}
     expected = {}
     for i in range(25):
         day, at = f"2025-06-0{1 + i % 3}", dt.datetime(2025, 6, 5, i % 24)
