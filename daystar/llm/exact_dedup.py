@@ -149,9 +149,13 @@ def mark_copies(docs: DataFrame, id_column: str = "doc_id", buckets: int = BUCKE
 
 
 def drop_copies(docs: DataFrame, id_column: str = "doc_id", buckets: int = BUCKETS) -> DataFrame:
-    """``docs`` with one row of each text, all columns kept; see ``mark_copies``."""
+    """``docs`` with one row of each text, all columns kept; see ``mark_copies``.
+
+    Rows meet the index by id and digest together, so the copies of one text
+    spread over all tasks.
+    """
     keys = ["__own_id", "__digest"]
-    kept = mark_copies(docs, id_column, buckets).where("kept").select(
-        _known_id(id_column).alias(keys[0]), F.col("text_sha256").alias(keys[1])).distinct()
+    kept = live_texts(update_index(None, docs, buckets=buckets, id_column=id_column)).select(
+        F.col("keep_id").alias(keys[0]), F.col("text_sha256").alias(keys[1]))
     rows = docs.withColumns({keys[0]: _known_id(id_column), keys[1]: digest_column()})
     return rows.join(kept, keys, "left_semi").dropDuplicates(keys).drop(*keys)
