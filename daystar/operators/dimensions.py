@@ -69,6 +69,19 @@ def latest_description(df: DataFrame, code: str, desc: str, order_by: Sequence[s
             .select(id_name, F.col("_latest._v").alias(desc_name)))
 
 
+def latest_by_day(rows: DataFrame, code: str, desc: str, day: str, order_by: Sequence[str]) -> DataFrame:
+    """The latest row of each non-NULL code and day, in the columns a daily replay reads.
+
+    A replay of these rows gives the same history as one of all rows, also
+    when they come from several batches that share days.
+    """
+    return (drop_null_codes(rows, code)
+            .groupBy(code, day)
+            .agg(F.max(_latest_struct(order_by, desc)).alias("_latest"))
+            .select(code, day, *[F.col(f"_latest._o{i}").alias(c) for i, c in enumerate(order_by)],
+                    F.col("_latest._v").alias(desc)))
+
+
 def validate_snapshot_source(source: DataFrame, key: str) -> None:
     """Refuse a snapshot source with NULL or repeated codes.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daystar.functions.dates import event_day
+from daystar.operators.dimensions import latest_by_day
 from daystar.operators.state import merge_latest
 from daystar.operators.writers import replace_partitions, replace_table
 from daystar.plans.settings import DIMENSIONS, LATEST_ROW_ORDER
@@ -113,10 +114,12 @@ def fact_day_stream(spark: SparkSession, source: str, schema: T.StructType, wh:
 
     Each micro-batch is appended to the landing table (``raw/arrests``, by
     landing day) and to staged arrests by event day (``staging/arrests_by_day``),
-    both under the batch id so a replay rewrites rather than doubles.  Then
-    histories are replayed over everything landed and written, and only the
-    fact days the batch touches are rebuilt: the event days of its rows, plus
-    fact days from its earliest landing day on, whose keys may have changed.
+    both under the batch id so a replay rewrites rather than doubles.  Of each
+    offence code it also stores the latest row a landing day (``state``).
+    Histories are replayed from these rows, not from everything landed, and
+    only the fact days the batch touches are rebuilt: the event days of its
+    rows, plus fact days from its earliest landing day on, whose keys may have
+    changed.
     """
     landing = wh.table("raw", "arrests")
     staged = wh.table("staging", "arrests_by_day")
@@ -126,6 +129,9 @@ def fact_day_stream(spark: SparkSession, source: str, schema: T.StructType, wh:
         replace_partitions(rows, landing, ["partition_date", BATCH_COLUMN])
         by_day = rows.withColumn("_event_day", event_day("arrest_date")).where(F.col("_event_day").isNotNull())
         replace_partitions(by_day, staged, ["_event_day", BATCH_COLUMN])
+        for s in DIMENSIONS:
+            replace_table(latest_by_day(batch, s.code, s.desc, "partition_date", order_by),
+                          f"{wh.table('state', s.name)}/{BATCH_COLUMN}={epoch}")
 
         stats = batch.agg(F.min("partition_date").alias("_first"),
                           F.collect_set(F.date_format(event_day("arrest_date"), "yyyy-MM-dd")).alias("_days")).first()
@@ -140,9 +146,9 @@ def fact_day_stream(spark: SparkSession, source: str, schema: T.StructType, wh:
         if not touched:
             return
 
-        landed = spark.read.parquet(landing).drop(BATCH_COLUMN)
-        built = {s.name: write_dimension(spark, wh, versioned(daily_history(landed, s, span, order_by), s), s)
-                 for s in DIMENSIONS}
+        built = {s.name: write_dimension(spark, wh, versioned(
+            daily_history(spark.read.parquet(wh.table("state", s.name)), s, span, order_by), s), s)
+            for s in DIMENSIONS}
         day_rows = (spark.read.parquet(staged).where(F.col("_event_day").isin(touched))
                     .select(*ARREST_FIELDS, F.col("_event_day").alias("partition_date")))
         write_fact_days(spark, as_of_event_day(day_rows, built), wh.fact, touched)

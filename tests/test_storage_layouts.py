@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from daystar.operators.writers import replace_table
 from daystar.plans import stream_queries
+from daystar.plans.settings import CURRENT_SPAN
+from daystar.plans.star import Warehouse, backfill, read_fact
 from daystar.sources import payloads as pg
 from daystar.sources.files import read_csv_feed
+from daystar.streaming import fact_day_stream
 
 
 @pytest.mark.parametrize("query", ["stream_land_arrests", "stream_request_state"])
@@ -27,6 +30,19 @@ def test_streams_read_tables_in_part_files(spark, sf0001, scratch, query):
     assert parts.exceptAll(single).isEmpty()
 
 
+def test_fact_stream_of_part_days_equals_range_load(spark, sf0001, scratch):
+    arrests = spark.read.parquet(f"{sf0001}/arrest_feed.parquet")
+    arrests.repartition(3, "arrest_key").write.parquet(f"{scratch}/arrests")
+    streamed, loaded = Warehouse.fresh(spark, "streamed"), Warehouse.fresh(spark, "loaded")
+    fact_day_stream(spark, f"{scratch}/arrests", arrests.schema, streamed, f"{scratch}/checkpoint", CURRENT_SPAN,
+                    files_per_trigger=1)
+    fact = read_fact(spark, streamed.fact).drop("_loaded_at")
+    expected = backfill(spark, loaded, arrests, CURRENT_SPAN).drop("_loaded_at")
+    assert spark.read.parquet(streamed.table("state", "pd")).select("_batch").distinct().count() > 1
+    assert fact.count() == expected.count() > 0
+    assert fact.exceptAll(expected).isEmpty()
+
+
 def test_times_do_not_depend_on_the_machines_zone(scratch):
     code = """
 import datetime as dt
