@@ -79,7 +79,7 @@ class TokenLedger:
             raise ValueError("a batch name has letters, digits, hyphens and underscores only")
         rows = reduce(DataFrame.unionByName, changes)
         sums = rows.groupBy(*GROUP).agg(*(F.sum(c).alias(c) for c in TOTALS))
-        sums.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
+        sums.write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
 
     def totals(self, spark) -> DataFrame:
         """Current totals by source, language and tokenizer version.  Groups that
