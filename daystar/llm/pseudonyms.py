@@ -45,8 +45,9 @@ FINDER = re.compile(r"""
       |\d{4}(?P<space>[ -])\d{6}(?P=space)\d{5})(?![\w-]))
 """, re.VERBOSE | re.ASCII)
 
-# No kind occurs without one of these; other texts are passed on unread.
-_HINT = re.compile(r"@|\d\d\d|\d\.\d|AKIA")
+# Mail holds an @ and a secret starts in one of two ways; every other kind has
+# digits.  Texts with none of these are passed on unread.
+_HINT = re.compile(r'[@0-9]|AKIA|"[0-9a-f]{32}')
 
 
 class Permutation:

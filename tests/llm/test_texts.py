@@ -105,6 +105,15 @@ def test_pseudonyms_keep_formats_and_come_back():
         assert names.replace(plain) == (plain, 0)
 
 
+@pytest.mark.parametrize("token", ["a1b2c3d4e5f60a1b2c3d4e5f60a1b2c3", "abcdef" * 6])
+def test_secret_alone_in_its_text_is_replaced(token):
+    # Made-up tokens without three digits in a row, or without any.
+    names = pseudonyms.Pseudonymiser(b"key")
+    alone, count = names.replace(f'"{token}"')
+    assert count == 1 and token not in alone
+    assert names.replace(f'in 2024: "{token}"')[0] == f"in 2024: {alone}"
+
+
 @given(st.integers(1, 5000), st.binary(min_size=1, max_size=8))
 @settings(max_examples=30, deadline=None)
 def test_feistel_is_a_permutation(size, key):
