@@ -9,10 +9,12 @@ different ones, and the holder of the key can reverse it.
 | Kind | Accepted when | Permuted within |
 | --- | --- | --- |
 | card | 13 to 19 digits, in a row or in groups, Luhn check holds | numbers of that length whose check holds |
-| phone | ``+1 (234) 555-6789`` and the like | numbers with the same country code |
+| iban | length of its country, check digits hold | accounts of that country with the same pattern of letters and digits |
+| social | US social security number that can be given out, ``123-45-6789`` | such numbers |
+| phone | ``+`` and 8 to 15 digits, or ten US digits in groups | numbers with the same country code |
 | address | four numbers up to 255 | such addresses |
-| date | a real day of 1900 to 2099, ``2024-05-31``, ``31.05.2024``, ``31/05/2024`` or ``05/31/2024`` | real days so written |
-| mail | ``name@host`` | letters and digits of the name |
+| date | a real day of 1900 to 2099: ``2024-05-31``, ``31.05.2024``, ``5/31/2024``, ``31 May 2024``, ``May 31st, 2024`` | real days so written |
+| mail | ``name@host`` | letters and digits of the name, each within its script |
 | secret | ``AKIA`` keys, long quoted hexadecimal tokens | letters and digits after the prefix |
 
 Other digits stay as they are.  Null texts stay null.
@@ -23,8 +25,10 @@ from __future__ import annotations
 import hashlib
 import ipaddress
 import re
+import unicodedata
 from collections.abc import Callable
 from datetime import date
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,15 +38,49 @@ from daystar.llm.batches import map_texts
 
 ROUNDS = 8
 
-FINDER = re.compile(r"""
-    (?P<mail>(?<![\w.+-])[A-Za-z0-9][\w.+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}(?![A-Za-z0-9]))
-  | (?P<secret>(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])|(?<=")[0-9a-f]{32,64}(?="))
-  | (?P<phone>\+\d{1,3}[ ]?\(\d{3}\)[ ]?\d{3}-\d{4}(?!\d)|(?<![\w+])\(\d{3}\)[ ]?\d{3}-\d{4}(?!\d)
-      |(?<![\w.+-])\d{3}-\d{3}-\d{4}(?![\w-]))
-  | (?P<date>(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?!\d|[-/.]\d))
-  | (?P<address>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d))
-  | (?P<card>(?<![\w.-])(?:\d{13,19}|\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7}
-      |\d{4}(?P<space>[ -])\d{6}(?P=space)\d{5})(?![\w-]))
+# Countries by the length of their IBANs.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(rf"(?:{'|'.join(names.split())})\d\d(?:[ -]?[A-Z0-9]){{{length - 4}}}"
+                 for length, names in IBAN_COUNTRIES.items())
+
+MONTHS = ("January", "February", "March", "April", "May", "June", "July", "August", "September", "October",
+          "November", "December")
+_MONTH = "(?i:" + "|".join(f"{m[:3]}(?:{m[3:]})?" for m in MONTHS) + "|Sept)"
+_DAY = r"\d\d?(?:st|nd|rd|th)?"
+
+# Country codes of phone numbers; all others have three digits.
+_COUNTRY_CODE = re.compile(r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
+# What may stand between two digits of a phone number; a date after it is not part of it.
+_GAP = r"(?:[ ](?!\d{1,4}[-./]\d\d?[-./]\d)\(?|-|\((?=0\)|\d\d)|\)[ -]?)?"
+
+# A letter or digit of a script that puts spaces between words, and of one that does not.
+_SPACED = r"[^\W\u0e00-\u1dff\u2000-\U0010ffff]"
+_UNSPACED = r"[^\W\x00-\u0dff\u1e00-\u1fff]"
+_MARKS = r"[.+\-\u0300-\u036f]"  # also accents that are characters of their own
+_HOST = rf"(?:(?:{_SPACED}|-)++\.)+(?:(?![\d_]){_SPACED}){{2,}}(?!{_SPACED})"
+
+FINDER = re.compile(rf"""
+    (?P<mail>(?u:(?<!{_SPACED})(?<!{_MARKS})(?:{_SPACED}++|{_MARKS}++)++@{_HOST}
+      |(?<!\w)(?<!{_MARKS})(?:\w++|{_MARKS}++)++(?<={_UNSPACED})@{_HOST}))
+  | (?P<secret>(?<![A-Za-z0-9])AKIA[A-Z0-9]{{16}}(?![A-Za-z0-9])|(?<=")[0-9a-f]{{32,64}}(?="))
+  | (?P<iban>(?<![A-Za-z0-9])(?=[A-Z][A-Z]\d\d)(?:{_IBAN})(?![A-Za-z0-9]))
+  | (?P<social>(?<![\w.+-])\d{{3}}-\d\d-\d{{4}}(?![\w-]))
+  | (?P<phone>\+\d{{1,3}}[ ]?\(\d{{3}}\)[ ]?\d{{3}}-\d{{4}}(?!\d)
+      |(?<![\w+])\+(?:1(?:{_GAP}\d){{10}}|[2-9](?:{_GAP}\d){{5,12}}{_GAP}\d\d
+        |1\.\d{{3}}\.\d{{3}}\.\d{{4}}|(?=\d+\.\d+\.)[2-9](?:\.?\d){{7,14}})(?!\d)
+      |(?<![\w+])\(\d{{3}}\)[ ]?\d{{3}}[ .-]\d{{4}}(?!\d)
+      |(?<![\w.+-])(?:1[ .-])?\d{{3}}(?P<dash>[ .-])\d{{3}}(?P=dash)\d{{4}}(?![\w-]|\.\d))
+  | (?P<date>(?<![\w./-])(?:\d{{4}}(?P<bar>[-/])\d\d?(?P=bar)\d\d?|\d{{4}}\.\d\d\.\d\d|\d\d?(?P<stroke>[-./])\d\d?(?P=stroke)\d{{4}})
+      (?!\d|[-/.]\d)
+      |(?<![\w./-])(?:{_DAY}[ -](?:of[ ])?{_MONTH}\.?,?[ -]|(?=[A-Za-z]{{3,9}}\.?[ ]\d){_MONTH}\.?[ ]{_DAY},?[ ])\d{{4}}(?!\d))
+  | (?P<address>(?<![\w.])\d{{1,3}}(?:\.\d{{1,3}}){{3}}(?!\w|\.\d))
+  | (?P<card>(?<![\w.-])(?:\d{{13,19}}|\d{{4}}(?P<gap>[ -])\d{{4}}(?P=gap)\d{{4}}(?P=gap)\d{{1,7}}
+      |\d{{4}}(?P<space>[ -])\d{{6}}(?P=space)\d{{5}})(?![\w-]))
 """, re.VERBOSE | re.ASCII)
 
 # Mail holds an @ and a secret starts in one of two ways; every other kind has
@@ -87,10 +125,90 @@ def luhn_valid(digits: str) -> bool:
     return total % 10 == 0
 
 
-def _refill(text: str, digits: str) -> str:
-    """``text`` with its digits replaced in order."""
-    supply = iter(digits)
-    return re.sub(r"\d", lambda _: next(supply), text, flags=re.ASCII)
+def _refill(text: str, supply: str, places: str = "[0-9]") -> str:
+    """``text`` with its digits, or all ``places``, replaced in order."""
+    characters = iter(supply)
+    return re.sub(places, lambda _: next(characters), text)
+
+
+def _iban_check(country: str, account: str) -> str:
+    """The two check digits of an account."""
+    return f"{98 - int(''.join(str(int(c, 36)) for c in account + country) + '00') % 97:02}"
+
+
+def social_valid(number: int) -> bool:
+    area, group, serial = number // 10**6, number // 10**4 % 100, number % 10**4
+    return 0 < area < 900 and area != 666 and group > 0 and serial > 0
+
+
+def _ordinal(day: int) -> str:
+    return "th" if 10 < day < 14 else {1: "st", 2: "nd", 3: "rd"}.get(day % 10, "th")
+
+
+_DATE_PART = re.compile(r"([0-9]+)(st|nd|rd|th)?|[A-Za-z]{3,}")
+
+
+def _date_order(parts: list[str], text: str) -> str:
+    if len(parts[0]) == 4 and parts[0].isdigit():
+        return "ymd"
+    if parts[0].isalpha():
+        return "mdy"
+    # Numbers alone have the month first, unless there are dots or it is over 12.
+    return "dmy" if parts[1].isalpha() or "." in text or int(parts[0]) > 12 else "mdy"
+
+
+def read_date(text: str) -> tuple[date, tuple] | None:
+    """The day that ``text`` names and the style it is written in, if it is a real one."""
+    found = list(_DATE_PART.finditer(text))
+    parts = [m[1] or m[0] for m in found]
+    order = _date_order(parts, text)
+    year, month, day = (parts[order.index(c)] for c in "ymd")
+    style = [order, len(day)]
+    if month.isalpha():
+        name = "Sep" if month.title() == "Sept" else month.title()
+        number = next((n for n, m in enumerate(MONTHS, 1) if name in (m, m[:3])), 0)
+        style += [month.title() in MONTHS or len(month), month.isupper(), month.islower()]
+    else:
+        number = int(month)
+        style.append(len(month))
+    if month.isalpha() or len(day) + len(month) < 4:  # written without leading zeros, or mixed
+        style += [day[0] == "0", month[0] == "0"]
+    suffix = found[order.index("d")][2]
+    style.append(suffix and suffix == _ordinal(int(day)))
+    try:
+        return date(int(year), number, int(day)), tuple(style)
+    except ValueError:
+        return None
+
+
+def write_date(day: date, like: str) -> str:
+    """``day`` written as the date ``like`` is."""
+    order = iter(_date_order([m[1] or m[0] for m in _DATE_PART.finditer(like)], like))
+
+    def put(match: re.Match) -> str:
+        old, number = match[1] or match[0], {"y": day.year, "m": day.month, "d": day.day}[next(order)]
+        if old.isalpha():
+            name = MONTHS[number - 1] if old.title() in MONTHS else MONTHS[number - 1][:len(old)]
+            return name.upper() if old.isupper() else name.lower() if old.islower() else name
+        suffix = match[2] or ""
+        return f"{number:0{len(old)}}" + (_ordinal(number) if suffix == _ordinal(int(old)) else suffix)
+
+    return _DATE_PART.sub(put, like)
+
+
+@cache
+def _alphabet(block: int, category: str) -> str:
+    """Letters or digits of one kind among 256 neighbouring characters beyond ASCII."""
+    return "".join(c for c in map(chr, range(max(128, block << 8), block + 1 << 8)) if unicodedata.category(c) == category)
+
+
+def _alphabet_of(character: str) -> str:
+    """The characters that may stand for ``character``: itself alone if it is neither letter nor digit."""
+    for alphabet in ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"):
+        if character in alphabet:
+            return alphabet
+    category = unicodedata.category(character)
+    return _alphabet(ord(character) >> 8, category) if character > "\x7f" and category[0] in "LN" else character
 
 
 class Pseudonymiser:
@@ -115,10 +233,25 @@ class Pseudonymiser:
         width = len(digits)
         return _refill(text, f"{self._permute(int(digits), 10**width, 'card', lambda v: luhn_valid(f'{v:0{width}}')):0{width}}")
 
+    def iban(self, text: str) -> str:
+        plain = re.sub("[ -]", "", text)
+        country, check, account = plain[:2], plain[2:4], plain[4:]
+        if check != _iban_check(country, account):
+            return text
+        account = self._characters(account, f"iban {country}")
+        return _refill(text, country + _iban_check(country, account) + account, "[A-Z0-9]")
+
+    def social(self, text: str) -> str:
+        value = int(text.replace("-", ""))
+        return _refill(text, f"{self._permute(value, 10**9, 'social', social_valid):09}") if social_valid(value) else text
+
     def phone(self, text: str) -> str:
-        own = len(re.sub(r"\D", "", text)) - 10  # digits of the country code
-        digits = re.sub(r"\D", "", text)
-        return _refill(text, digits[:own] + f"{self._permute(int(digits[own:]), 10**10, 'phone'):010}")
+        head, trunk, tail = text.partition("(0)")  # dialled within the country only
+        digits = re.sub(r"\D", "", head + tail)
+        own = len(_COUNTRY_CODE.match(digits)[0]) if text[0] == "+" else len(digits) - 10
+        width = len(digits) - own
+        changed = _refill(head + tail, digits[:own] + f"{self._permute(int(digits[own:]), 10**width, 'phone'):0{width}}")
+        return changed[:len(head)] + trunk + changed[len(head):]
 
     def address(self, text: str) -> str:
         try:
@@ -128,30 +261,21 @@ class Pseudonymiser:
         return str(ipaddress.IPv4Address(self._permute(value, 2**32, "address")))
 
     def date(self, text: str) -> str:
-        first, second, third = map(int, re.split(r"[-./]", text))
-        if text[4] == "-":
-            order, parts = "ymd", (first, second, third)
-        elif text[2] == "/" and first <= 12:
-            order, parts = "mdy", (third, first, second)
-        else:
-            order, parts = "dmy", (third, second, first)
-        try:
-            value = date(*parts).toordinal()
-        except ValueError:
-            return text
         start, end = date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal()
-        if not start <= value < end:
+        found = read_date(text)
+        if found is None or not start <= found[0].toordinal() < end:
             return text
-        # A slashed date with the day first is known by a day over 12 only.
-        fits = (lambda v: date.fromordinal(start + v).day > 12) if order == "dmy" and text[2] == "/" else lambda _: True
-        day = date.fromordinal(start + self._permute(value - start, end - start, f"date {order}{text[2]}", fits))
-        return _refill(text, day.strftime({"ymd": "%Y%m%d", "mdy": "%m%d%Y", "dmy": "%d%m%Y"}[order]))
+
+        def fits(value: int) -> bool:
+            day = date.fromordinal(start + value)
+            return read_date(write_date(day, text)) == (day, found[1])
+
+        value = self._permute(found[0].toordinal() - start, end - start, "date", fits)
+        return write_date(date.fromordinal(start + value), text)
 
     def _characters(self, text: str, kind: str) -> str:
         """Permute letters and digits among all texts with the same pattern of them."""
-        hexadecimal = kind == "hexadecimal"
-        alphabets = [next((a for a in (("0123456789abcdef",) if hexadecimal else (
-            "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")) if c in a), c) for c in text]
+        alphabets = ["0123456789abcdef" if kind == "hexadecimal" else _alphabet_of(c) for c in text]
         value, size = 0, 1
         for character, alphabet in zip(text, alphabets):
             value = value * len(alphabet) + alphabet.index(character)
@@ -164,7 +288,8 @@ class Pseudonymiser:
 
     def mail(self, text: str) -> str:
         name, host = text.rsplit("@", 1)
-        return f"{self._characters(name, 'mail')}@{host}"
+        own = name.lstrip("._+-")  # what stands before may belong to the sentence
+        return f"{name[:len(name) - len(own)]}{self._characters(own, 'mail')}@{host}"
 
     def secret(self, text: str) -> str:
         if text.startswith("AKIA"):

@@ -105,6 +105,36 @@ def test_pseudonyms_keep_formats_and_come_back():
         assert names.replace(plain) == (plain, 0)
 
 
+# Made-up values, each with the pattern that its pseudonym must have.
+@pytest.mark.parametrize("value, pattern", [
+    ("DE89 3704 0044 0532 0130 00", r"DE\d\d( \d{4}){4} \d\d"), ("GB29NWBK60161331926819", r"GB\d\d[A-Z]{4}\d{14}"),
+    ("123-45-6789", r"\d{3}-\d\d-\d{4}"),
+    ("+1-234-555-6789", r"\+1-\d{3}-\d{3}-\d{4}"), ("+1 234 555 6789", r"\+1 \d{3} \d{3} \d{4}"),
+    ("234.555.6789", r"\d{3}\.\d{3}\.\d{4}"), ("+49 30 123456", r"\+49 \d\d \d{6}"), ("+49 (0)30 123456", r"\+49 \(0\)\d\d \d{6}"),
+    ("+33 1 23 45 67 89", r"\+33 \d( \d\d){4}"),
+    ("5/3/2024", r"[1-9]/[1-9]/\d{4}"), ("2024/05/31", r"\d{4}/[01]\d/[0-3]\d"), ("31 May 2024", r"[123]\d [A-Z][a-z]+ \d{4}"),
+    ("Sept. 5th, 2024", r"Sept\. \d(st|nd|rd|th), \d{4}"), ("1984-02-29", r"\d{4}-[01]\d-[0-3]\d"),
+    ("josé@host.com", r"[a-z]{3}[^\W\d_a-z]@host\.com"), ("анна@host.com", r"[^\W\d_a-z]{4}@host\.com"),
+    ("李雷@host.com", r"[^\W\d_a-z]{2}@host\.com"),
+])
+def test_each_form_is_replaced_within_its_format(value, pattern):
+    for key in (b"one", b"two", b"three"):
+        text = f"see {value}, or not"
+        changed, count = pseudonyms.Pseudonymiser(key).replace(text)
+        assert count == 1 and value not in changed and re.fullmatch(f"see {pattern}, or not", changed)
+        assert pseudonyms.Pseudonymiser(key, back=True).replace(changed) == (text, 1)
+
+
+def test_one_value_has_one_pseudonym_however_it_is_written():
+    # Made-up values that only look personal stay.
+    names = pseudonyms.Pseudonymiser(b"key")
+    for forms in (("+1-234-555-6789", "(234) 555-6789", "234.555.6789"), ("+49 30 123456", "+4930123456", "+49 (0)30 123456"),
+                  ("DE89 3704 0044 0532 0130 00", "DE89370400440532013000")):
+        assert len({re.sub(r"\W", "", names.replace(f)[0].replace("(0)", ""))[-8:] for f in forms}) == 1
+    for plain in ("DE88 3704 0044 0532 0130 00", "666-45-6789", "31 June 2024", "2024/02/30", "+10 000 000"):
+        assert names.replace(plain) == (plain, 0)
+
+
 @pytest.mark.parametrize("token", ["a1b2c3d4e5f60a1b2c3d4e5f60a1b2c3", "abcdef" * 6])
 def test_secret_alone_in_its_text_is_replaced(token):
     # Made-up tokens without three digits in a row, or without any.
