@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from daystar.functions.keys import surrogate_key
@@ -14,6 +16,7 @@ from daystar.operators import dimensions as dims
 from daystar.operators import quality
 from daystar.plans.checks import warehouse_checks, warehouse_models
 from daystar.plans.star import Warehouse, load_star_day, read_fact
+from daystar.plans.star_queries import backfill_recorded_run_ts
 from daystar.sources.feeds import ARREST_RECORD_SCHEMA
 
 D = dt.date
@@ -68,6 +71,28 @@ def test_hand_scenario_two_daily_loads(spark, scratch):
     assert orphans.count() == 2
 
 
+def test_recorded_runs_see_only_what_had_landed(spark, scratch):
+    # Made-up rows and runs.  "b" and "e" landed after the runs of their event days; day 3 landed after its star run.
+    rows = _arrests(spark, [
+        ("a", "2025-06-01", "101", "THEFT", "1", "X"), ("b", "2025-06-02", "101", "LARCENY", "1", "X"),
+        ("c", "2025-06-02", "101", "LARCENY", "1", "X"), ("d", "2025-06-03", "102", "ARSON", "1", "X"),
+        ("e", "2025-06-03", "102", "ARSON", "1", "X"), ("f", "2025-06-04", "102", "ARSON", "1", "X")])
+    event = F.expr("case arrest_key when 'b' then '2025-06-01' when 'e' then '2025-06-02' else arrest_date end")
+    rows.withColumn("arrest_date", event).write.parquet(f"{scratch}/arrest_feed.parquet")
+    runs = [("arrest_landing", 1, T(2025, 6, 2, 1), "SUCCESS"), ("arrest_star", 1, T(2025, 6, 2, 2), "SUCCESS"),
+            ("arrest_landing", 2, T(2025, 6, 3, 1), "SUCCESS"), ("arrest_star", 2, T(2025, 6, 3, 2), "SUCCESS"),
+            ("arrest_landing", 3, T(2025, 6, 4, 1), "FAILURE"), ("arrest_star", 3, T(2025, 6, 4, 2), "SUCCESS"),
+            ("arrest_landing", 3, T(2025, 6, 4, 5), "SUCCESS"),
+            ("arrest_landing", 4, T(2025, 6, 5, 1), "SUCCESS"), ("arrest_star", 4, T(2025, 6, 5, 2), "SUCCESS")]
+    spark.createDataFrame([(i, job, f"2025-06-0{day}", at.isoformat(), status) for i, (job, day, at, status) in enumerate(runs)],
+                          "run_id long, job_name string, partition_key string, run_ts string, status string").withColumn(
+        "run_ts", F.col("run_ts").cast("timestamp")).write.parquet(f"{scratch}/load_runs.parquet")
+    key = lambda code, start: hashlib.md5(f"{code}-{start}".encode()).hexdigest()
+    assert {r.arrest_key: r.pd_sk for r in backfill_recorded_run_ts(spark, scratch).collect()} == {
+        "a": key("101", "2025-06-02 02:00:00"), "c": key("101", "2025-06-03 02:00:00"),
+        "f": key("102", "2025-06-05 02:00:00")}
+
+
 def _order(row):
     return tuple((v is None, v if v is not None else 0) for v in row)
 
