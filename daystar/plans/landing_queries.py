@@ -131,13 +131,14 @@ def replace_loaded_days(spark: SparkSession, folder: str, span: tuple[dt.date, d
 AS_OF = dt.date(2025, 7, 31)
 
 
-def route_arrests_by_year(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+def route_arrests_by_year(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
+                          days: list[dt.date] | None = None) -> DataFrame:
     """Archive rows of earlier years and current-feed rows of the as-of year,
-    in the current layout; later years are refused."""
+    in the current layout, of all days or of ``days``; asking for a day in a
+    later year is refused."""
     current = read_table(spark, folder, "arrest_feed").drop("fetched_at")
     archive = read_table(spark, folder, "arrest_archive")
-    routed = route_by_year(archive, current, as_of)
-    return routed.where(F.year(as_day("partition_date")) <= as_of.year).select(
+    return route_by_year(archive, current, as_of, days=days).select(
         *ARREST_FIELDS, as_day("partition_date").alias("partition_date"))
 
 

@@ -24,20 +24,20 @@ def check_requested_days(days: list[dt.date], as_of: dt.date) -> None:
 
 
 def route_by_year(archive: DataFrame, current: DataFrame, as_of: dt.date,
-                  target: T.StructType | None = None, day_col: str = "partition_date") -> DataFrame:
+                  target: T.StructType | None = None, day_col: str = "partition_date",
+                  days: list[dt.date] | None = None) -> DataFrame:
     """Earlier years from the archive, the as-of year from the current feed.
 
-    Rows in a year after the as-of year are refused at run time with an
-    error (``raise_error``), so a plan that would read them fails instead of
-    returning them.  Archive rows are aligned to the current feed's layout by
-    column name; ``target`` overrides that layout.
+    ``days`` asks for these days only; one in a year after the as-of year is
+    refused with ``FutureYearError``.  Rows that have landed in later years are
+    left out.  Archive rows are aligned to the current feed's layout by column
+    name; ``target`` overrides that layout.
     """
+    check_requested_days(days or [], as_of)
     jan1 = dt.date(as_of.year, 1, 1)
     layout = target or current.schema
     day = as_day(day_col)
-    guard = F.when(F.year(day) > as_of.year,
-                   F.raise_error(F.lit(f"arrest rows after {as_of.year} cannot be routed")))
     old = align_to(archive.where(day < F.lit(jan1)), layout)
-    new = align_to(current.where(day >= F.lit(jan1)), layout)
+    new = align_to(current.where(F.year(day) == as_of.year), layout)
     routed = old.unionByName(new)
-    return routed.where(guard.isNull())
+    return routed if days is None else routed.where(day.isin(days))

@@ -15,7 +15,7 @@ from daystar.operators.schema import align_to
 from daystar.operators.writers import append_increment, replace_partition, replace_partitions
 from daystar.plans.landing import arrest_batch, request_batch
 from daystar.plans.star import Warehouse
-from daystar.sources.routing import route_by_year
+from daystar.sources.routing import FutureYearError, route_by_year
 from daystar.streaming import land_stream, read_state, upsert_stream
 
 PAYLOAD_SCHEMA = ("payload_id bigint, feed string, partition_key string, page_offset bigint, page_limit int, "
@@ -102,13 +102,16 @@ def test_align_to_adds_drops_and_casts(spark):
     assert out.collect()[0].asDict() == {"a": "1", "added": None, "n": 5}
 
 
-def test_route_by_year_refuses_later_years(spark):
+def test_route_by_year_refuses_requests_for_later_years(spark):
     cur = spark.createDataFrame([("1", "2025-03-01"), ("2", "2026-01-01")], "arrest_key string, partition_date string")
     old = spark.createDataFrame([("3", "2024-03-01"), ("4", "2025-02-01")], "arrest_key string, partition_date string")
-    with pytest.raises(Exception):
-        route_by_year(old, cur, dt.date(2025, 7, 31)).collect()
-    ok = route_by_year(old, cur.where("partition_date < '2026'"), dt.date(2025, 7, 31))
-    assert sorted(r.arrest_key for r in ok.collect()) == ["1", "3"]
+    as_of = dt.date(2025, 7, 31)
+    with pytest.raises(FutureYearError):
+        route_by_year(old, cur, as_of, days=[dt.date(2025, 3, 1), dt.date(2026, 1, 1)])
+    # A row that has landed in a later year does not keep the others back.
+    assert sorted(r.arrest_key for r in route_by_year(old, cur, as_of).collect()) == ["1", "3"]
+    assert [r.arrest_key for r in route_by_year(old, cur, as_of, days=[dt.date(2024, 3, 1)]).collect()] == ["3"]
+    assert route_by_year(old, cur, as_of, days=[]).isEmpty()
 
 
 def test_unique_check_ignores_nulls(spark):
