@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daystar.llm import exact_dedup, language_id, packing, pseudonyms, simhash
 from daystar.llm.queries import END_ID, EXAMPLE_KEY
@@ -20,8 +21,9 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """Keep documents in one recognisable language; drop those without letters
     and those between two languages."""
     labelled = spark.read.parquet(f"{folder}/documents.parquet")
-    judged = language_id.identify(docs, language_id.fit(labelled), docs.columns)
-    return judged.where("lang_pred <> 'und' and not ambiguous").select(docs.columns)
+    # In one column, the documents' own columns cannot clash with the verdict's.
+    judged = language_id.identify(docs, language_id.fit(labelled), [F.struct(*docs.columns).alias("doc")])
+    return judged.where("lang_pred <> 'und' and not ambiguous").select("doc.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,7 +38,9 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal numbers, dates and addresses by pseudonyms."""
-    return pseudonyms.pseudonymise(docs, EXAMPLE_KEY).select(docs.columns)
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("doc")
+    done = pseudonyms.pseudonymise(docs.select(others, "text"), EXAMPLE_KEY)
+    return done.select(*(F.col("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -15,3 +17,16 @@ def test_stages_keep_clean_documents_and_pack_them(spark, sf0001):
     assert 0.9 * texts < docs.count() <= texts
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, sf0001)
     assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_stages_keep_columns_named_like_their_own(spark, odd_docs, sf0001, vocabularies):
+    names = ["score", "lang_pred", "ambiguous", "n_replaced", "keep_id", "group_size", "fingerprint", "component_id",
+             "start", "length", "tokens"]
+    docs = odd_docs.withColumns({name: F.concat(F.lit(f"{name} "), F.coalesce(F.col("doc_id"), F.lit(0))) for name in names})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, sf0001)
+        assert kept.columns == docs.columns, name
+        rows = kept.collect()
+        assert rows and all(r[c] == f"{c} {r['doc_id'] or 0}" for r in rows for c in names), name
+    packed = corpus_pipeline.STAGES[-1][1](spark, docs, sf0001)
+    assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
