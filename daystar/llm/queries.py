@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daystar.llm import (
-    byte_bpe, exact_dedup, fertility, language_id, language_model, packing, pseudonyms, simhash, token_rollups,
+    byte_bpe, decontamination, exact_dedup, fertility, language_id, language_model, packing, pseudonyms, simhash, token_rollups,
 )
 from daystar.session import new_run_folder
 
@@ -101,3 +101,13 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with pseudonyms for personal numbers, dates and addresses."""
     return pseudonyms.pseudonymise(_documents(spark, folder), EXAMPLE_KEY)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of benchmark items in every document: how many words, and of which items."""
+    items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    found = decontamination.find_matches(_documents(spark, folder), items)
+    names = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    return found.select("doc_id", "n_words", decontamination.matched_words("spans").alias("n_hit"),
+                        F.size("items").cast("long").alias("n_items"), F.sha2(names, 256).alias("items_sha256"),
+                        (F.size("spans") > 0).alias("contaminated"))
