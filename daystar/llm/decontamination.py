@@ -27,20 +27,13 @@ from pyspark.sql import functions as F
 
 from daystar.llm.batches import map_texts
 from daystar.llm.query_blocks import BLOCK_BYTES, item_blocks
+from daystar.llm.words import words_of
 from daystar.session import new_run_folder
 
 WINDOW = 10
 
 _ENDED = 0  # the number of the end of a text, and of words that no item holds
 
-# Letters in lower case, digits and non-ASCII bytes; blanks for everything else.
-_WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in bytes(range(256)).lower())
-
-
-def words_of(text: str) -> list[bytes]:
-    """The words of a text, in UTF-8."""
-    return text.encode("utf-8", "surrogatepass").translate(_WORD_BYTES).split()
-
 
 def suffix_array(words: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
     """``starts`` ordered by the words that follow them, up to ``depth`` words or the end of the text.

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daystar.llm import (
-    byte_bpe, decontamination, exact_dedup, fertility, language_id, language_model, packing, pseudonyms, simhash, token_rollups,
+    byte_bpe, decontamination, exact_dedup, fertility, language_id, language_model, lexical_search, packing, pseudonyms, simhash, token_rollups,
 )
 from daystar.session import new_run_folder
 
@@ -111,3 +111,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", decontamination.matched_words("spans").alias("n_hit"),
                         F.size("items").cast("long").alias("n_items"), F.sha2(names, 256).alias("items_sha256"),
                         (F.size("spans") > 0).alias("contaminated"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that answer each benchmark item best, to review what could leak or teach it."""
+    items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return lexical_search.rank_documents(_documents(spark, folder), items)
