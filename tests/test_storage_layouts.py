@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import os
 import subprocess
 import sys
 
+import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -77,6 +79,27 @@ def test_request_pages_bind_by_their_own_header(spark):
     assert rows == {1: [["1", 'Queens, "NY"\nUSA', None], ["2", long, "open"]], 2: [["3", None, None]], 3: [], 4: []}
 
 
+def test_quotes_inside_a_field_are_ordinary_characters(spark):
+    # Made-up pages; pandas reads them the same way.
+    texts = ['unique_key,city,status\n1,5" pipe,NY\n2,ok,LA\n3,7" pipe,SF\n', 'unique_key,city\n1,"a ""b"" c"x"y\n2,""\n3,\n',
+             '"unique_key","city"\r\n"1","x,"""\r\n\r\n2,"' + '""' * 20_000 + '"\r\n', "unique_key,city\n,\n1,a\"\"b"]
+    pages = spark.createDataFrame(list(enumerate(texts)), "page int, body string")
+    names = ["unique_key", "city", "status"]
+    read = pg.read_request_pages(pages, [(n, "string") for n in names]).collect()
+    for row in read:
+        plain = pd.read_csv(io.StringIO(texts[row["page"]]), dtype=str, keep_default_na=False, index_col=False)
+        plain = plain.reindex(columns=names, fill_value="")
+        assert row["readable"]
+        assert [[v or "" for v in r] for r in row["rows"]] == plain.to_numpy().tolist()
+
+
+def test_a_page_cut_off_inside_quotes_is_not_readable(spark):
+    ends = {'7,"': False, '7,"open ""': False, '7,"a\n8,b': False, '7,"a"': True, '7,5"': True, '7,"a"""': True, '7,""': True, "7,": True}
+    pages = spark.createDataFrame([(e, f"unique_key,city\n6,x\n{e}") for e in ends], "ending string, body string")
+    read = pg.read_request_pages(pages, [("unique_key", "bigint"), ("city", "string")])
+    assert {r["ending"]: r["readable"] for r in read.collect()} == ends
+
+
 def test_csv_files_bind_by_their_own_header_and_refuse_bad_numbers(spark, scratch):
     # Made-up feed files with the same columns in different order.
     for name, text in (("a", "unique_key,city\n1,NY\n"), ("b", "city,unique_key\nLA,2\n")):
