@@ -9,12 +9,11 @@ from daystar.functions.dates import (
     is_valid_iso_datetime,
     midnight,
     next_midnight,
-    year_of_day,
 )
 from daystar.functions.keys import NULL_KEY_TEXT, open_flag, surrogate_key, timestamp_text, version_key
 
 __all__ = [
     "as_day", "closed_day_bounds", "day_prefix", "event_day", "instant", "is_valid_iso_datetime",
-    "midnight", "next_midnight", "year_of_day", "NULL_KEY_TEXT", "open_flag",
+    "midnight", "next_midnight", "NULL_KEY_TEXT", "open_flag",
     "surrogate_key", "timestamp_text", "version_key",
 ]

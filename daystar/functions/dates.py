@@ -77,8 +77,3 @@ def closed_day_bounds(day: str | Column) -> tuple[Column, Column]:
     inclusive.  The last fraction of a second falls outside it."""
     d = day_prefix(day)
     return F.concat(d, F.lit("T00:00:00")), F.concat(d, F.lit("T23:59:59"))
-
-
-def year_of_day(c: str | Column) -> Column:
-    """Calendar year of a ``YYYY-MM-DD`` day."""
-    return F.year(as_day(c))

@@ -8,10 +8,10 @@ NULL or unknown code keeps its row with a NULL key.  Two forms exist:
   ``valid_from <= at < valid_to`` (open meaning unbounded).
 
 Dimensions hold one row per code version, a few thousand rows, while facts
-are the big side.  The dimension is broadcast when its row count is proven
-below a limit, so the fact is never shuffled and a code holding a third of all
-facts costs nothing extra; past the limit the join is left to a shuffled plan
-where adaptive execution splits skewed partitions.
+are the big side.  Give stored dimensions: Spark knows their size, and
+broadcasts them as long as they are small.  Then the fact is never shuffled and
+a code holding a third of all facts costs nothing extra; larger dimensions get
+a shuffled join, whose skewed partitions adaptive execution splits.
 """
 
 from __future__ import annotations
@@ -23,11 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daystar.functions.dates import instant
-from daystar.session import BROADCAST_ROW_LIMIT, bounded_broadcast
 
 
 def lookup_key(fact: DataFrame, dim: DataFrame, code: str, dim_id: str, sk: str,
-               at: Column | dt.datetime | None = None, broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+               at: Column | dt.datetime | None = None) -> DataFrame:
     """Left-join ``fact`` to ``dim`` on ``fact[code] = dim[dim_id]`` and add ``sk``.
 
     ``at=None`` joins to current versions; otherwise to the version valid at
@@ -39,7 +38,7 @@ def lookup_key(fact: DataFrame, dim: DataFrame, code: str, dim_id: str, sk: str,
     if at is None:
         side = dim.where(F.col("is_current") == 1).select(F.col(dim_id).alias("_lk_id"), F.col(sk).alias("_lk_sk"))
         cond = F.col(code) == F.col("_lk_id")
-        joined = fact.join(bounded_broadcast(side, broadcast_limit), cond, "left")
+        joined = fact.join(side, cond, "left")
     else:
         at_col = at if isinstance(at, Column) else instant(at)
         side = dim.select(F.col(dim_id).alias("_lk_id"), F.col(sk).alias("_lk_sk"),
@@ -47,16 +46,16 @@ def lookup_key(fact: DataFrame, dim: DataFrame, code: str, dim_id: str, sk: str,
         fact = fact.withColumn("_lk_at", at_col)
         cond = ((F.col(code) == F.col("_lk_id")) & (F.col("_lk_from") <= F.col("_lk_at"))
                 & (F.col("_lk_to").isNull() | (F.col("_lk_at") < F.col("_lk_to"))))
-        joined = fact.join(bounded_broadcast(side, broadcast_limit), cond, "left").drop("_lk_at", "_lk_from", "_lk_to")
+        joined = fact.join(side, cond, "left").drop("_lk_at", "_lk_from", "_lk_to")
     return joined.drop("_lk_id").withColumnRenamed("_lk_sk", sk)
 
 
 def enrich(fact: DataFrame, lookups: Sequence[tuple[DataFrame, str, str, str]],
-           at: Column | dt.datetime | None = None, broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+           at: Column | dt.datetime | None = None) -> DataFrame:
     """Chain independent lookups; ``lookups`` holds (dim, code, dim_id, sk).
 
     Either lookup can miss without affecting the other.
     """
     for dim, code, dim_id, sk in lookups:
-        fact = lookup_key(fact, dim, code, dim_id, sk, at=at, broadcast_limit=broadcast_limit)
+        fact = lookup_key(fact, dim, code, dim_id, sk, at=at)
     return fact

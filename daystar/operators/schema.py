@@ -25,11 +25,22 @@ def align_to(df: DataFrame, target: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def sync_columns(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Union old rows with a batch in the batch's layout.
+def unfit_columns(stored: DataFrame, target: T.StructType) -> list[str]:
+    """Columns of ``stored`` holding a value that the type in ``target`` cannot.
 
-    New columns are NULL in old rows, removed columns are dropped and changed
-    types follow the batch (old values are cast explicitly first, so a text
-    column turning numeric fails loudly instead of silently).
+    Text fits if it can be read as the new type, any other value if it comes
+    back unchanged.  One pass reads the columns whose types differ; without
+    any, nothing is read.
     """
-    return align_to(existing, incoming.schema).unionByName(incoming)
+    lost = {}
+    for f in target.fields:
+        old = stored.schema[f.name].dataType if f.name in stored.columns else f.dataType
+        if old != f.dataType:
+            value = F.col(f.name)
+            new = value.try_cast(f.dataType)
+            fits = new.isNotNull() if isinstance(old, T.StringType) else new.try_cast(old).eqNullSafe(value)
+            lost[f"{f.name} ({f.dataType.simpleString()})"] = F.count_if(value.isNotNull() & ~fits)
+    if not lost:
+        return []
+    counts = stored.agg(*lost.values()).first()
+    return [name for name, count in zip(lost, counts) if count]

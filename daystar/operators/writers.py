@@ -18,6 +18,9 @@ Partitioned writes ask for a rebalance on the partition column first, so each
 day lands in a few well-sized files rather than one file per task, and a
 crowded day is split by adaptive execution instead of landing in one task.
 
+Rows of a partitioned table tell its columns.  While it has none, they are kept
+in a hidden folder beside them, and ``read_stored`` reads both kinds.
+
 A table path is never both read and overwritten by the same plan: Spark would
 delete the input before reading it.  Jobs write new versions to new folders.
 """
@@ -29,9 +32,34 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from daystar.operators.schema import align_to, unfit_columns
+from daystar.session import list_subfolders, path_exists
+
+EMPTY_LAYOUT = "_layout"
+
+
+class UnfitValueError(ValueError):
+    """A stored value does not fit the type that a new batch gives its column."""
+
+
+def _has_partitions(spark: SparkSession, path: str) -> bool:
+    return any("=" in name for name in list_subfolders(spark, path))
+
 
-from daystar.operators.schema import align_to
-from daystar.session import path_exists
+def _keep_columns(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Store the columns of a partitioned table that has no rows."""
+    if partition_by and not _has_partitions(df.sparkSession, path):
+        df.limit(0).write.mode("overwrite").parquet(f"{path}/{EMPTY_LAYOUT}")
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """A table written by this module, with or without rows."""
+    reader, layout = spark.read, f"{path}/{EMPTY_LAYOUT}"
+    if path_exists(spark, layout) and not _has_partitions(spark, path):
+        reader = reader.schema(spark.read.parquet(layout).schema)
+    return reader.parquet(path)
 
 
 def _balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -44,6 +72,7 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    _keep_columns(df, path, partition_by)
 
 
 def ensure_table(spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> bool:
@@ -54,6 +83,7 @@ def ensure_table(spark: SparkSession, df: DataFrame, path: str, partition_by: Se
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    _keep_columns(df, path, partition_by)
     return True
 
 
@@ -66,6 +96,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     (_balanced(df, partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
+    _keep_columns(df, path, partition_by)
 
 
 def _partition_folder(path: str, column: str, value: dt.date | str) -> str:
@@ -89,6 +120,7 @@ def append_increment(df: DataFrame, path: str, partition_by: Sequence[str] = ())
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    _keep_columns(df, path, partition_by)
 
 
 def reload(df: DataFrame, path: str) -> None:
@@ -100,23 +132,48 @@ def reload(df: DataFrame, path: str) -> None:
     replace_table(align_to(df, df.sparkSession.read.parquet(path).schema), path)
 
 
+def _layouts(spark: SparkSession, path: str) -> list[tuple[str, T.StructType]]:
+    """Names and columns of a growing table's layouts, oldest first."""
+    names = [n for n in list_subfolders(spark, f"{path}/layouts") if path_exists(spark, f"{path}/layouts/{n}/_SUCCESS")]
+    return [(name, spark.read.parquet(f"{path}/layouts/{name}").schema) for name in names]
+
+
+def _read_layouts(spark: SparkSession, path: str, layouts: list[tuple[str, T.StructType]]) -> DataFrame:
+    table = None
+    for name, schema in layouts:
+        rows = spark.read.schema(schema).parquet(f"{path}/rows/{name}")
+        table = rows if table is None else align_to(table, schema).unionByName(rows)
+    return table
+
+
 def read_growing(spark: SparkSession, path: str) -> DataFrame:
-    """A table written by ``append_following``, in its present columns."""
-    layout = spark.read.parquet(f"{path}/layout").schema
-    return spark.read.schema(layout).parquet(f"{path}/rows")
+    """A table written by ``append_following``, in its present columns and types."""
+    return _read_layouts(spark, path, _layouts(spark, path))
 
 
 def append_following(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Append ``df`` to a table that takes on the columns of its newest batch.
+    """Append ``df`` to a table that takes on the columns and types of its newest batch.
+
+    Rows lie under the layout they were written in, and a batch with another
+    layout starts a new one.  Earlier rows are never rewritten: they are read in
+    their own types and brought into each later layout in turn.  They have NULL
+    in new columns, lose removed ones and follow changed types.  A type that
+    some stored value doesn't fit is refused before anything is written.
 
-    The table keeps its layout beside its rows.  When a batch brings other
-    columns, only the layout is written anew: earlier rows, which are never
-    read or rewritten, have NULL in new columns and no longer show removed ones.
+    A layout counts once its first batch is complete, so a batch that stopped
+    half-way can be appended again.
     """
-    layout = f"{path}/layout"
-    if not path_exists(df.sparkSession, layout) or df.sparkSession.read.parquet(layout).dtypes != df.dtypes:
-        replace_table(df.limit(0), layout)
-    append_increment(df, f"{path}/rows", partition_by)
+    spark, layouts = df.sparkSession, _layouts(df.sparkSession, path)
+    if layouts and {f.name: f.dataType for f in layouts[-1][1]} == {f.name: f.dataType for f in df.schema}:
+        append_increment(df, f"{path}/rows/{layouts[-1][0]}", partition_by)
+        return
+    if layouts:
+        unfit = unfit_columns(_read_layouts(spark, path, layouts), df.schema)
+        if unfit:
+            raise UnfitValueError("stored values do not fit the new type of " + ", ".join(unfit))
+    name = f"v{len(layouts) + 1:06d}"
+    replace_table(df, f"{path}/rows/{name}", partition_by)
+    replace_table(df.limit(0), f"{path}/layouts/{name}")
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daystar.functions.dates import as_day, event_day, instant, is_valid_iso_datetime
+from daystar.functions.dates import as_day, closed_day_bounds, event_day, instant, is_valid_iso_datetime
 from daystar.operators.staging import (
     ARREST_STAGE_RENAMES,
     arrests_of_event_day,
@@ -20,6 +20,7 @@ from daystar.operators.writers import (
     append_increment,
     ensure_table,
     read_growing,
+    read_stored,
     reload,
     replace_partition,
     replace_partitions,
@@ -31,6 +32,7 @@ from daystar.operators.state import latest_per_key
 from daystar.plans.landing import arrest_batch, land_arrest_pages, land_request_pages
 from daystar.plans.settings import CURRENT_SPAN, DAILY_JOBS
 from daystar.plans.star import Warehouse
+from daystar.session import list_subfolders
 from daystar.sources import payloads as pg
 from daystar.sources.feeds import (
     ARREST_FIELDS,
@@ -66,7 +68,7 @@ def land_request_days(spark: SparkSession, folder: str) -> DataFrame:
     request table, replacing that day on reruns."""
     wh = Warehouse.fresh(spark, "request_landing")
     staged, _ = land_request_pages(spark, wh, _payloads(spark, folder))
-    return spark.read.parquet(staged).select(*[n for n, _ in REQUEST_PAGE_FIELD_TYPES], "partition_date")
+    return read_stored(spark, staged).select(*[n for n, _ in REQUEST_PAGE_FIELD_TYPES], "partition_date")
 
 
 def malformed_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,10 +122,10 @@ def replace_loaded_days(spark: SparkSession, folder: str, span: tuple[dt.date, d
     replace_table(existing, path, ["partition_date"])
     payloads = _payloads(spark, folder).where(
         as_day("partition_key").between(F.lit(span[0]), F.lit(span[1])))
-    records, report = arrest_batch(payloads, with_fetch_time=True)
+    records, report = arrest_batch(wh, payloads, with_fetch_time=True)
     replace_partitions(records, path, ["partition_date"])
     replace_table(report, wh.table("reports", "arrest_reload"))
-    return spark.read.parquet(path).select(*ARREST_FIELDS, "partition_date", "fetched_at")
+    return read_stored(spark, path).select(*ARREST_FIELDS, "partition_date", "fetched_at")
 
 
 # ---------------------------------------------------------------- landed feeds
@@ -235,7 +237,7 @@ def stage_request_day(spark: SparkSession, folder: str, day: dt.date = STAGE_DAY
     staged = with_audit(_staged_requests(spark, folder))
     replace_partitions(staged, path, ["partition_date"])
     replace_partition(staged.where(F.col("partition_date") == F.lit(day)), path, "partition_date", day)
-    table = spark.read.parquet(path)
+    table = read_stored(spark, path)
     return table.where(F.col("partition_date") == F.lit(day)).select(*REQUEST_FIELDS, "partition_date")
 
 
@@ -243,26 +245,28 @@ def stage_requests_append(spark: SparkSession, folder: str) -> DataFrame:
     """The staged request table built by appending landed rows, duplicates kept.
 
     The first run appends every landed row; later runs would append one day
-    each.  Reading merges file schemas, so a column added later is NULL in
-    older rows.
+    each.
     """
     wh = Warehouse.fresh(spark, "append_requests")
     path = wh.table("staging", "requests")
     append_increment(with_audit(_staged_requests(spark, folder)), path, ["partition_date"])
-    return spark.read.option("mergeSchema", "true").parquet(path).select(*REQUEST_FIELDS, "partition_date")
+    return read_stored(spark, path).select(*REQUEST_FIELDS, "partition_date")
 
 
 def extend_staged_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Grow the staged request table over many runs while the feed's columns change.
 
     The table starts with the days landed from pages, in the pages' columns;
-    each later run appends one landed day of the full feed, reading that day
-    alone, and the table follows the feed's columns.  Nothing is deduplicated.
+    each later run appends one landed day of the full feed, reading that day's
+    files alone, and the table follows the feed's columns.  Nothing is deduplicated.
     """
     path = Warehouse.fresh(spark, "growing_requests").table("staging", "requests")
     append_following(with_audit(land_request_days(spark, folder)), path, ["partition_date"])
-    feed = read_table(spark, folder, "request_feed")
-    for day, in sorted(feed.select("partition_date").distinct().collect()):
+    landed = Warehouse.fresh(spark, "landed_requests").table("raw", "requests")
+    replace_table(read_table(spark, folder, "request_feed"), landed, ["partition_date"])
+    feed = read_stored(spark, landed)
+    append_following(with_audit(stage_requests(feed.limit(0))), path, ["partition_date"])  # also where no day landed
+    for day in [name.split("=")[1] for name in list_subfolders(spark, landed) if "=" in name]:
         append_following(with_audit(stage_requests(increment(feed, day, incremental=True))), path, ["partition_date"])
     return read_growing(spark, path).select(*REQUEST_FIELDS, "partition_date")
 
@@ -285,13 +289,12 @@ def request_day_windows(spark: SparkSession, folder: str, day: dt.date = WINDOW_
     23:59:59) and the half-open day window."""
     rows = read_table(spark, folder, "request_feed")
     created = F.try_to_timestamp(F.col("created_date"), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSS")).cast("timestamp_ntz")
-    start = instant(day)
-    end = instant(day + dt.timedelta(days=1))
-    last = instant(dt.datetime.combine(day, dt.time(23, 59, 59)))
+    start, end = instant(day), instant(day + dt.timedelta(days=1))
+    closed = [F.to_timestamp_ntz(bound) for bound in closed_day_bounds(F.lit(day.isoformat()))]
     in_day = rows.withColumn("_created", created).where((F.col("_created") >= start) & (F.col("_created") < end))
     return in_day.select(
         "unique_key", "created_date", as_day("partition_date").alias("partition_date"),
-        F.col("_created").between(start, last).alias("in_closed_window"),
+        F.col("_created").between(*closed).alias("in_closed_window"),
         F.lit(True).alias("in_half_open_window"))
 
 

@@ -1,10 +1,11 @@
 """Star-schema jobs: dimension histories, fact builds, reloads and backfills.
 
-The warehouse keeps three kinds of stored tables under one root folder:
+The warehouse keeps four kinds of stored tables under one root folder:
 
 * ``history/<dim>/<version>``: each dimension history is written to a new
   folder on every build, never over the folder a plan is reading;
 * ``fact/arrests``: the arrest fact, partitioned by event day;
+* ``releases/arrests``: what readers see of the fact, after its checks;
 * ``reports/...``: quality reports.
 
 Histories are always written before the facts that reference them.
@@ -25,7 +26,7 @@ from daystar.operators import dimensions as dims
 from daystar.operators.facts import enrich
 from daystar.operators.writers import replace_partition, replace_partitions, replace_table, with_audit
 from daystar.plans.settings import DIMENSIONS, LATEST_ROW_ORDER, DimensionSpec
-from daystar.session import list_subfolders, new_run_folder
+from daystar.session import list_subfolders, new_run_folder, path_exists
 from daystar.sources.feeds import ARREST_FACT_ATTRIBUTES, ARREST_FACT_SCHEMA, ARREST_FIELDS
 
 LANDING_DAY = "_landing_day"
@@ -56,6 +57,11 @@ class Warehouse:
     def fact(self) -> str:
         return self.table("fact", "arrests")
 
+    @property
+    def releases(self) -> str:
+        """Checked releases of the fact, for readers of other sessions."""
+        return self.table("releases", "arrests")
+
 
 def with_landing_day(rows: DataFrame) -> DataFrame:
     """Landed rows with their landing day parsed to a date."""
@@ -157,11 +163,24 @@ def write_fact_days(spark: SparkSession, fact: DataFrame, path: str, days: Seque
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
     """The fact table in its published column order.
 
-    The schema is given, as a first load without rows leaves no file to read it from.
+    The schema is given, as a first load without rows leaves no file to read it from, or no table at all.
     """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], ARREST_FACT_SCHEMA)
     return spark.read.schema(ARREST_FACT_SCHEMA).option("basePath", path).parquet(path)
 
 
+def fact_orphan_rows(fact: DataFrame, built: dict[str, DataFrame],
+                     specs: Sequence[DimensionSpec] = DIMENSIONS) -> DataFrame:
+    """Fact rows with a surrogate key that its dimension does not hold, each once; missing keys are no orphans."""
+    orphan = F.lit(False)
+    for s in specs:
+        known = built[s.name].select(F.col(s.sk_name).alias(f"_{s.sk_name}")).distinct()
+        fact = fact.join(known, F.col(s.sk_name) == F.col(f"_{s.sk_name}"), "left")
+        orphan = orphan | (F.col(s.sk_name).isNotNull() & F.col(f"_{s.sk_name}").isNull())
+    return fact.where(orphan)
+
+
 def day_range(span: tuple[dt.date, dt.date]) -> list[dt.date]:
     start, end = span
     return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]

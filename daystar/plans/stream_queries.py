@@ -30,9 +30,9 @@ def stream_land_arrests(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "arrest_stream")
     source = _source(folder, "arrest_feed")
     target = wh.table("raw", "arrests")
-    land_stream(spark, source, spark.read.parquet(source).schema, target, wh.table("checkpoints", "arrests"),
-                transform=_day_as_date)
-    return spark.read.parquet(target).select(*ARREST_FIELDS, "partition_date", "fetched_at")
+    landed = spark.read.parquet(source)
+    land_stream(spark, source, landed.schema, target, wh.table("checkpoints", "arrests"), transform=_day_as_date)
+    return spark.read.schema(_day_as_date(landed).schema).parquet(target).select(*ARREST_FIELDS, "partition_date", "fetched_at")
 
 
 def stream_land_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,9 +41,9 @@ def stream_land_requests(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "request_stream")
     source = _source(folder, "request_feed")
     target = wh.table("staging", "requests")
-    land_stream(spark, source, spark.read.parquet(source).schema, target, wh.table("checkpoints", "requests"),
-                transform=_day_as_date)
-    return spark.read.parquet(target).select(*REQUEST_FIELDS, "partition_date", "fetched_at")
+    landed = spark.read.parquet(source)
+    land_stream(spark, source, landed.schema, target, wh.table("checkpoints", "requests"), transform=_day_as_date)
+    return spark.read.schema(_day_as_date(landed).schema).parquet(target).select(*REQUEST_FIELDS, "partition_date", "fetched_at")
 
 
 def stream_request_state(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Session settings every job relies on: adaptive execution (coalescing and
 # skew splitting), UTC session time, no web UI.
@@ -25,11 +24,6 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "static",
 }
 
-# Largest number of rows a dimension side may have to be broadcast.  Offence
-# dimensions hold one row per code version, far below this; anything larger is
-# left to a shuffled join, which adaptive execution may still convert.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def build_session(master: str | None = None, app_name: str = "daystar",
                   shuffle_partitions: int | None = None,
@@ -98,15 +92,34 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has no more than ``limit`` rows.
-
-    Counts at most ``limit + 1`` rows, so the check stays cheap even when the
-    answer is no.
-    """
-    return df.limit(limit + 1).count() <= limit
+def newest_text(spark: SparkSession, folder: str) -> tuple[int, str | None]:
+    """Number and content of the last file in ``folder``, whose files are named by numbers; 0 and None without any."""
+    fs, jpath = _fs(spark, folder)
+    names = [s.getPath().getName() for s in fs.listStatus(jpath)] if fs.exists(jpath) else []
+    newest = max((n for n in names if n.isdigit()), default=None)
+    if newest is None:
+        return 0, None
+    stream = fs.open(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{newest}"))
+    try:
+        return int(newest), bytes(b & 0xFF for b in stream.readAllBytes()).decode()
+    finally:
+        stream.close()
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is proven small."""
-    return F.broadcast(df) if row_count_at_most(df, limit) else df
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file in one step; fails if it exists."""
+    fs, jpath = _fs(spark, path)
+    folder, name = path.rsplit("/", 1)
+    draft = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_{name}-{uuid.uuid4().hex}")
+    stream = fs.create(draft)
+    stream.write(text.encode())
+    stream.close()
+    if fs.exists(jpath) or not fs.rename(draft, jpath):
+        raise FileExistsError(path)
+
+
+def known_size(df: DataFrame, label: str) -> DataFrame:
+    """``df`` stored and read back, so that Spark plans joins with it from its real size."""
+    path = new_run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

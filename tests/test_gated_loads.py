@@ -7,9 +7,11 @@ import hashlib
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from daystar.operators.writers import append_following, read_growing, reload, replace_table
+from daystar.operators.releases import publish_release, read_published, read_release, write_release
+from daystar.operators.writers import UnfitValueError, append_following, read_growing, reload, replace_table
 from daystar.plans.checks import check_and_publish
 from daystar.plans.page_loads import load_from_pages
 from daystar.plans.report_queries import request_response_times, request_version_history
@@ -59,12 +61,16 @@ def test_failing_check_keeps_the_published_fact(spark, scratch):
                                             "valid_from timestamp_ntz, valid_to timestamp_ntz, is_current int")
             for name in ("pd", "ky")}
     nothing = spark.createDataFrame([], ARREST_FACT_SCHEMA)
-    check_and_publish(spark, Warehouse(os.path.join(scratch, "good")), raw, dims, nothing)
+    wh = Warehouse(scratch)
+    good = nothing.unionByName(spark.createDataFrame(
+        [("1", "2025-06-01", dt.date(2025, 6, 1))], "arrest_key string, arrest_date string, partition_date date"), True)
+    check_and_publish(spark, wh, raw, dims, good)
     orphan = nothing.unionByName(spark.createDataFrame(
-        [("1", "2025-06-01", "no such key")], "arrest_key string, arrest_date string, pd_sk string"), True)
-    report = check_and_publish(spark, Warehouse(os.path.join(scratch, "bad")), raw, dims, orphan)
-    assert {r.column_name for r in report.where("status = 'fail'").collect()} == {"pd_sk", "partition_date"}
-    assert spark.table("arrest_fact").count() == 0
+        [("2", "2025-06-01", "no such key", dt.date(2025, 6, 1))],
+        "arrest_key string, arrest_date string, pd_sk string, partition_date date"), True)
+    report = check_and_publish(spark, wh, raw, dims, orphan)
+    assert {r.column_name for r in report.where("status = 'fail'").collect()} == {"pd_sk"}
+    assert [r.arrest_key for r in spark.table("arrest_fact").collect()] == ["1"]
 
 
 def test_table_follows_its_newest_columns(spark, scratch):
@@ -76,6 +82,44 @@ def test_table_follows_its_newest_columns(spark, scratch):
         (1, None, "2025-06-01"), (2, "new", "2025-06-01")]
 
 
+def test_table_follows_changed_types(spark, scratch):
+    append_following(spark.createDataFrame([("1.5", 7, True), (None, None, None)], "a string, b int, c boolean"), scratch)
+    append_following(spark.createDataFrame([(2.0, "x", None)], "a double, b string, c boolean"), scratch)
+    append_following(spark.createDataFrame([("y", 3.0)], "b string, a double"), scratch)
+    append_following(spark.createDataFrame([(4.0, "z", False)], "a double, b string, c boolean"), scratch)
+    table = read_growing(spark, scratch)
+    assert dict(table.dtypes) == {"a": "double", "b": "string", "c": "boolean"}
+    # "c" went with the third batch; the fourth brings a new one.
+    assert sorted((tuple(r) for r in table.select("a", "b", "c").collect()), key=str) == [
+        (1.5, "7", None), (2.0, "x", None), (3.0, "y", None), (4.0, "z", False), (None, None, None)]
+
+
+@pytest.mark.parametrize("value, kind, new", [("x", "string", "double"), ("1.5", "string", "bigint"), (1.5, "double", "int"),
+                                              (2**40, "bigint", "int"), (2**53 + 1, "bigint", "double")])
+def test_a_type_that_a_stored_value_does_not_fit_is_refused(spark, scratch, value, kind, new):
+    append_following(spark.createDataFrame([(value, 1)], f"v {kind}, k int"), scratch)
+    with pytest.raises(UnfitValueError, match=rf"of v \({new}\)$"):
+        append_following(spark.createDataFrame([(None, 2)], f"v {new}, k int"), scratch)
+    assert [tuple(r) for r in read_growing(spark, scratch).collect()] == [(value, 1)]
+
+
+def test_a_failed_release_leaves_other_sessions_as_they_were(spark, scratch):
+    rows = lambda *days: spark.createDataFrame([(n, dt.date(2025, 6, day)) for n, day in enumerate(days)], "n int, day date")
+    first = write_release(rows(1, 1, 2), scratch, "day")
+    other = spark.newSession()
+    shown = lambda: sorted(tuple(r) for r in read_published(other.createDataFrame([], "n int, day date"), scratch).collect())
+    assert shown() == []
+    publish_release(spark, scratch, first)
+    published = shown()
+    assert published == [(0, dt.date(2025, 6, 1)), (1, dt.date(2025, 6, 1)), (2, dt.date(2025, 6, 2))]
+    second = write_release(rows(2, 3), scratch, "day")
+    assert shown() == published and read_release(rows(), scratch, second).count() == 2
+    publish_release(spark, scratch, second)
+    assert shown() == [(0, dt.date(2025, 6, 1)), (0, dt.date(2025, 6, 2)), (1, dt.date(2025, 6, 1)), (1, dt.date(2025, 6, 3))]
+    publish_release(spark, scratch, write_release(rows(), scratch, "day"), whole=True)
+    assert shown() == []
+
+
 def test_reload_keeps_the_tables_own_columns(spark, scratch):
     replace_table(spark.createDataFrame([(1, "x")], "k int, kept string"), scratch)
     for _ in range(2):

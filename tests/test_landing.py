@@ -53,7 +53,7 @@ def test_csv_page_with_bad_number_fails_its_day(spark, scratch):
     assert [x.status for x in report.collect()] == ["failed"]
 
 
-def test_json_pages_bind_by_name_and_refuse_truncated_days(spark):
+def test_json_pages_bind_by_name_and_refuse_truncated_days(spark, scratch):
     good = json.dumps([{"pd_cd": "101", "arrest_key": "1", "extra": "x"}, {"arrest_key": "2"}])
     pages = _pages(spark, [
         (1, "arrests", "2025-06-01", 0, 100, _at(1), 200, "application/json", good),
@@ -64,7 +64,7 @@ def test_json_pages_bind_by_name_and_refuse_truncated_days(spark):
         (5, "arrests", "2025-06-01", 100, 100, _at(1), 200, "application/json", json.dumps([{"arrest_key": "9"}])),
         (6, "arrests", "2025-06-01", 100, 100, _at(2), 200, "application/json", json.dumps([{"arrest_key": "10"}])),
     ])
-    records, report = arrest_batch(pages)
+    records, report = arrest_batch(Warehouse(scratch), pages)
     got = sorted((r.arrest_key, r.pd_cd, str(r.partition_date)) for r in records.collect())
     assert got == [("1", "101", "2025-06-01"), ("10", None, "2025-06-01"), ("2", None, "2025-06-01")]
     status = {str(r.partition_date): (r.records_processed, r.status) for r in report.collect()}
