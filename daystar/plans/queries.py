@@ -17,6 +17,7 @@ QUERY_MODULES = (
     "daystar.plans.landing_queries",
     "daystar.plans.page_loads",
     "daystar.plans.report_queries",
+    "daystar.plans.request_extracts",
     "daystar.plans.stream_queries",
 )
 

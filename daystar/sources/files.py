@@ -8,42 +8,38 @@ bound by name: a CSV header or JSON key missing from a file gives NULL.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daystar.sources.feeds import ARREST_RECORD_SCHEMA
+from daystar.sources.payloads import read_request_pages, request_records
 
 
-def read_csv_feed(spark: SparkSession, paths: str | Sequence[str],
-                  field_types: Sequence[tuple[str, str]], null_tokens: Sequence[str] = ()) -> DataFrame:
-    """CSV files with a header; quoted fields may hold commas, doubled quotes
-    and line breaks.
+def csv_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """CSV files as pages: one row per file with its ``path`` and ``body``.
 
-    Every file is bound by its own header and read as text, then cast to
-    ``field_types``; a value that is no such number fails the read.  Text equal
-    to one of ``null_tokens`` becomes NULL.  A folder or pattern stands for its
-    files, whose names the session's driver lists.
+    One scan reads them all, whatever their headers.  A file is read as a
+    whole, as a delivery of one day or less is meant to be.
     """
-    def typed(path: str) -> DataFrame:
-        raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-               .option("inferSchema", False).csv(path))
-        cols = []
-        for name, kind in field_types:
-            value = F.col(f"`{name}`") if name in raw.columns else F.lit(None).cast("string")
-            if null_tokens:
-                value = F.when(value.isin(list(null_tokens)), F.lit(None)).otherwise(value)
-            if kind != "string":
-                number = value.try_cast(kind)
-                bad = F.raise_error(F.concat(F.lit(f"{name} is no {kind}: "), value)).cast(kind)
-                value = F.when(value.isNotNull() & number.isNull(), bad).otherwise(number)
-            cols.append(value.alias(name))
-        return raw.select(*cols)
-
-    named = spark.read.format("binaryFile").load([paths] if isinstance(paths, str) else list(paths)).select("path")
-    return reduce(DataFrame.unionByName, [typed(row["path"]) for row in sorted(named.collect())])
+    files = spark.read.text([paths] if isinstance(paths, str) else list(paths), wholetext=True)
+    return files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
+
+
+def read_csv_feed(spark: SparkSession, paths: str | Sequence[str], field_types: Sequence[tuple[str, str]]) -> DataFrame:
+    """CSV files with a header, each bound by its own; quoted fields may hold
+    commas, doubled quotes and line breaks, and empty fields are NULL.
+
+    A value that is no such number fails the read, and so does a file that
+    ends inside quotes.
+    """
+    pages = read_request_pages(csv_files(spark, paths), field_types)
+    whole = F.when(F.col("readable"), F.col("rows")).otherwise(F.raise_error(F.concat(F.lit("unreadable file "), "path")))
+    records = request_records(pages.select("path", whole.alias("rows")), field_types, extra=["path"])
+    checked = F.when(F.col("bad_values") == 0, F.col(field_types[0][0])).otherwise(
+        F.raise_error(F.concat(F.lit("a value has the wrong type in "), "path")))
+    return records.withColumn(field_types[0][0], checked).select(*[name for name, _ in field_types])
 
 
 def read_json_feed(spark: SparkSession, paths: str | Sequence[str],
