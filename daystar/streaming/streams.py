@@ -9,17 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daystar.functions.dates import event_day
+from daystar.functions.dates import event_day, next_midnight
 from daystar.operators.dimensions import latest_by_day
 from daystar.operators.state import merge_latest
 from daystar.operators.writers import replace_partitions, replace_table
-from daystar.plans.settings import DIMENSIONS, LATEST_ROW_ORDER
+from daystar.plans.settings import DIMENSIONS, LATEST_ROW_ORDER, DimensionSpec
 from daystar.plans.star import (
     Warehouse,
     as_of_event_day,
     daily_history,
     versioned,
-    write_dimension,
     write_fact_days,
 )
 from daystar.session import list_subfolders, path_exists
@@ -107,6 +106,26 @@ def upsert_stream(spark: SparkSession, source: str, schema: T.StructType, state_
     query.awaitTermination()
 
 
+def rekeyed_days(days: DataFrame, old: DataFrame, new: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Event days on which a code has another key in the ``new`` history than in the ``old`` one.
+
+    ``days`` holds the codes and event days of the fact (the code's column named
+    as in the dimension, and ``_event_day``).  A version's key names its code and
+    start, so a version in both histories can differ by its end alone.
+    """
+    far = F.lit("9999-12-31 00:00:00").cast("timestamp_ntz")
+    ends = lambda dim: dim.select(spec.id_name, spec.sk_name, "valid_from", F.coalesce("valid_to", far).alias("_end"))
+    both = [spec.id_name, spec.sk_name, "valid_from"]
+    versions = ends(old).join(ends(new).withColumnRenamed("_end", "_new_end"), both, "full_outer")
+    in_both = F.col("_end").isNotNull() & F.col("_new_end").isNotNull()
+    spans = versions.select(
+        spec.id_name, F.when(in_both, F.least("_end", "_new_end")).otherwise(F.col("valid_from")).alias("_from"),
+        F.greatest("_end", "_new_end").alias("_to")).where("_from < _to")
+    keyed_at = next_midnight("_event_day")
+    return days.join(spans, spec.id_name).where((keyed_at >= F.col("_from")) & (keyed_at < F.col("_to"))).select(
+        "_event_day").distinct()
+
+
 def fact_day_stream(spark: SparkSession, source: str, schema: T.StructType, wh: Warehouse, checkpoint: str,
                     span: tuple[dt.date, dt.date], order_by: Sequence[str] = LATEST_ROW_ORDER,
                     files_per_trigger: int | None = None) -> None:
@@ -115,11 +134,11 @@ def fact_day_stream(spark: SparkSession, source: str, schema: T.StructType, wh:
     Each micro-batch is appended to the landing table (``raw/arrests``, by
     landing day) and to staged arrests by event day (``staging/arrests_by_day``),
     both under the batch id so a replay rewrites rather than doubles.  Of each
-    offence code it also stores the latest row a landing day (``state``).
-    Histories are replayed from these rows, not from everything landed, and
-    only the fact days the batch touches are rebuilt: the event days of its
-    rows, plus fact days from its earliest landing day on, whose keys may have
-    changed.
+    offence code it also stores the latest row a landing day (``state``) and the
+    event days it occurs on (``state_days``).  Histories are replayed from these
+    rows, not from everything landed, and compared with those that the batch
+    before left.  Only the event days of the batch's rows and the days on which
+    a code's key has changed are rebuilt; ``reports/rebuilt_days`` lists them.
     """
     landing = wh.table("raw", "arrests")
     staged = wh.table("staging", "arrests_by_day")
@@ -129,29 +148,26 @@ def fact_day_stream(spark: SparkSession, source: str, schema: T.StructType, wh:
         replace_partitions(rows, landing, ["partition_date", BATCH_COLUMN])
         by_day = rows.withColumn("_event_day", event_day("arrest_date")).where(F.col("_event_day").isNotNull())
         replace_partitions(by_day, staged, ["_event_day", BATCH_COLUMN])
+        touched = {r[0] for r in by_day.select("_event_day").distinct().collect()}
+        built = {}
         for s in DIMENSIONS:
-            replace_table(latest_by_day(batch, s.code, s.desc, "partition_date", order_by),
-                          f"{wh.table('state', s.name)}/{BATCH_COLUMN}={epoch}")
-
-        stats = batch.agg(F.min("partition_date").alias("_first"),
-                          F.collect_set(F.date_format(event_day("arrest_date"), "yyyy-MM-dd")).alias("_days")).first()
-        if stats["_first"] is None:
-            return
-        first = dt.date.fromisoformat(stats["_first"])
-        touched = {dt.date.fromisoformat(d) for d in stats["_days"]}
-        if path_exists(spark, wh.fact):
-            touched |= {dt.date.fromisoformat(n.split("=", 1)[1]) for n in list_subfolders(spark, wh.fact)
-                        if n.startswith("partition_date=") and n.split("=", 1)[1] >= first.isoformat()}
+            state, days = wh.table("state", s.name), wh.table("state_days", s.name)
+            replace_table(latest_by_day(batch, s.code, s.desc, "partition_date", order_by), f"{state}/{BATCH_COLUMN}={epoch}")
+            replace_table(by_day.select(F.col(s.code).alias(s.id_name), "_event_day").distinct(), f"{days}/{BATCH_COLUMN}={epoch}")
+            before = [v for v in list_subfolders(spark, wh.table("history", s.name)) if v < f"v{epoch:020d}"]
+            path = wh.table("history", s.name, f"v{epoch:020d}")
+            replace_table(versioned(daily_history(spark.read.parquet(state), s, span, order_by), s), path)
+            built[s.name] = spark.read.parquet(path)
+            if before:
+                old = spark.read.parquet(wh.table("history", s.name, before[-1]))
+                touched |= {r[0] for r in rekeyed_days(spark.read.parquet(days), old, built[s.name], s).collect()}
         touched = sorted(d for d in touched if span[0] <= d <= span[1])
-        if not touched:
-            return
-
-        built = {s.name: write_dimension(spark, wh, versioned(
-            daily_history(spark.read.parquet(wh.table("state", s.name)), s, span, order_by), s), s)
-            for s in DIMENSIONS}
-        day_rows = (spark.read.parquet(staged).where(F.col("_event_day").isin(touched))
-                    .select(*ARREST_FIELDS, F.col("_event_day").alias("partition_date")))
-        write_fact_days(spark, as_of_event_day(day_rows, built), wh.fact, touched)
+        replace_table(spark.createDataFrame([(d,) for d in touched], "day date"),
+                      f"{wh.table('reports', 'rebuilt_days')}/{BATCH_COLUMN}={epoch}")
+        if touched:
+            day_rows = (spark.read.parquet(staged).where(F.col("_event_day").isin(touched))
+                        .select(*ARREST_FIELDS, F.col("_event_day").alias("partition_date")))
+            write_fact_days(spark, as_of_event_day(day_rows, built), wh.fact, touched)
 
     stream = _reader(spark, source, schema, files_per_trigger)
     query = (stream.writeStream.foreachBatch(rebuild).option("checkpointLocation", checkpoint)

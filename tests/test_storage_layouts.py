@@ -12,12 +12,15 @@ import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
+from daystar.operators.schema import align_to
 from daystar.operators.writers import replace_table
 from daystar.plans import stream_queries
 from daystar.plans.settings import CURRENT_SPAN
 from daystar.plans.star import Warehouse, backfill, read_fact
 from daystar.sources import payloads as pg
+from daystar.sources.feeds import ARREST_RECORD_SCHEMA
 from daystar.sources.files import read_csv_feed
 from daystar.streaming import fact_day_stream
 
@@ -45,6 +48,29 @@ def test_fact_stream_of_part_days_equals_range_load(spark, sf0001, scratch):
     assert fact.exceptAll(expected).isEmpty()
 
 
+def test_a_late_row_rebuilds_only_the_days_it_changes(spark, scratch):
+    # Made-up landed rows: code 1 on ten days, then a late row of day 3 that rewords it from day 8 on.
+    schema = StructType([*ARREST_RECORD_SCHEMA, StructField("partition_date", StringType()), StructField("fetched_at", TimestampType())])
+    day = lambda n: f"2025-06-{n:02d}"
+
+    def land(name, rows):
+        given = spark.createDataFrame(rows, "arrest_key string, arrest_date string, pd_cd string, pd_desc string, "
+                                            "partition_date string, fetched_at timestamp")
+        align_to(given, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/{name}")
+
+    wh = Warehouse(f"{scratch}/wh")
+    stream = lambda: fact_day_stream(spark, f"{scratch}/feed", schema, wh, f"{scratch}/checkpoint", CURRENT_SPAN)
+    land("feed", [(str(n), day(n), "1", "OLD", day(n), dt.datetime(2025, 6, n, 12)) for n in range(1, 11)]
+         + [("x", day(9), "2", "OTHER", day(9), dt.datetime(2025, 6, 9))])
+    stream()
+    land("feed", [("late", day(3), "1", "NEW", day(8), dt.datetime(2025, 6, 20))])
+    stream()
+    rebuilt = spark.read.parquet(wh.table("reports", "rebuilt_days")).where("_batch = 1").collect()
+    assert sorted(r["day"].day for r in rebuilt) == [3, 8, 9, 10]
+    expected = backfill(spark, Warehouse(f"{scratch}/whole"), spark.read.parquet(f"{scratch}/feed"), CURRENT_SPAN)
+    assert read_fact(spark, wh.fact).exceptAll(expected).isEmpty() and expected.count() == 12
+
+
 def test_times_do_not_depend_on_the_machines_zone(scratch):
     code = """
 import datetime as dt
