@@ -19,14 +19,16 @@ one row: its length is the only thing that bounds a group.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 START, NEXT, END = "<|im_start|>", "<|im_next|>", "<|im_end|>\n"
 _LINE = "<|im_line|>"  # a line break in a role, which must stay on one line
 
-_SPANS = "array<struct<start:int,length:int>>"
-
 
 def escape(text: Column) -> Column:
     """Text in which no control string can stand: ``<|`` gains a bar."""
@@ -46,33 +48,27 @@ def format_conversations(turns: DataFrame, loss_role: str = "assistant") -> Data
 
     Returns ``conv_id``, ``formatted`` and ``loss_spans``: start (from 1) and
     length, in characters of ``formatted``, of every text of ``loss_role``.
+    Time grows with a conversation's length: every turn becomes a piece of text
+    that knows its neighbours' roles and how many characters come before it.
     """
-    row = F.struct("turn", F.replace(escape(F.coalesce("role", F.lit(""))), F.lit("\n"), F.lit(_LINE)).alias("role"),
-                   escape(F.coalesce("text", F.lit(""))).alias("text"))
-    sorted_turns = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(row)).alias("turns"))
-
-    # A run is where a role begins to speak, up to the next run.
-    role_at = lambda i: F.element_at("turns", i)["role"]
-    runs = sorted_turns.withColumn("starts", F.filter(
-        F.sequence(F.lit(1), F.size("turns")), lambda i: F.when(i == 1, True).otherwise(role_at(i) != role_at(i - 1))))
-
-    def parts(start: Column, run: Column) -> Column:
-        """The run as pieces of text, each marked as under the mask or not."""
-        stop = F.coalesce(F.get("starts", run + 1), F.size("turns") + 1)
-        piece = lambda text, loss: F.struct(text.alias("text"), loss.alias("loss"))
-        texts = F.transform(F.slice("turns", start, stop - start), lambda turn, i: F.array(
-            piece(F.when(i == 0, F.concat(F.lit(START), turn["role"], F.lit("\n"))).otherwise(NEXT), F.lit(False)),
-            piece(turn["text"], turn["role"] == loss_role)))
-        return F.concat(F.flatten(texts), F.array(piece(F.lit(END), F.lit(False))))
-
-    pieces = runs.select("conv_id", F.flatten(F.transform("starts", parts)).alias("pieces"))
-    nothing = F.struct(F.lit(1).alias("at"), F.array().cast(_SPANS).alias("spans"))
-    masked = F.aggregate("pieces", nothing, lambda done, piece: F.struct(
-        (done["at"] + F.length(piece["text"])).alias("at"),
-        F.when(piece["loss"], F.concat(done["spans"], F.array(F.struct(
-            done["at"].alias("start"), F.length(piece["text"]).alias("length"))))).otherwise(done["spans"]).alias("spans")),
-        lambda done: done["spans"])
-    return pieces.select("conv_id", F.array_join(F.col("pieces.text"), "").alias("formatted"), masked.alias("loss_spans"))
+    role = F.replace(escape(F.coalesce("role", F.lit(""))), F.lit("\n"), F.lit(_LINE))
+    rows = turns.select("conv_id", "turn", role.alias("role"), escape(F.coalesce("text", F.lit(""))).alias("text"))
+    in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    goes_on = F.lag("role").over(in_order).eqNullSafe(F.col("role"))
+    speaks_on = F.lead("role").over(in_order).eqNullSafe(F.col("role"))
+    pieces = rows.select(
+        "conv_id", F.row_number().over(in_order).alias("number"), "text", (F.col("role") == loss_role).alias("loss"),
+        F.when(goes_on, F.lit(NEXT)).otherwise(F.concat(F.lit(START), "role", F.lit("\n"))).alias("head"),
+        F.when(speaks_on, F.lit("")).otherwise(F.lit(END)).alias("tail"))
+    before = Window.partitionBy("conv_id").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
+    length = F.length("head") + F.length("text") + F.length("tail")
+    start = (F.coalesce(F.sum(length).over(before), F.lit(0)) + F.length("head") + 1).cast("int")
+    span = F.struct(start.alias("start"), F.length("text").alias("length"))
+    placed = pieces.select("conv_id", F.struct("number", F.concat("head", "text", "tail").alias("piece"),
+                                               F.when(F.col("loss"), span).alias("span")).alias("turn"))
+    whole = placed.groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    return whole.select("conv_id", F.array_join("turns.piece", "").alias("formatted"),
+                        F.array_compact("turns.span").alias("loss_spans"))
 
 
 def read_turns(formatted: Column) -> Column:
@@ -90,9 +86,13 @@ def read_turns(formatted: Column) -> Column:
     return F.flatten(F.transform(blocks, turns))
 
 
-def read_loss_text(formatted: Column, loss_spans: Column) -> Column:
+@F.pandas_udf(StringType())
+def read_loss_text(formatted: pd.Series, loss_spans: pd.Series) -> pd.Series:
     """All text under the loss mask, unescaped, in order."""
-    return F.array_join(F.transform(loss_spans, lambda s: unescape(F.substr(formatted, s["start"], s["length"]))), "")
+    def read(text: str, spans: list) -> str:
+        return "".join(re.sub(r"<\|(\|+)", r"<\1", text[s["start"] - 1:s["start"] - 1 + s["length"]]) for s in spans)
+
+    return pd.Series([read(*row) for row in zip(formatted, loss_spans)], dtype=object)
 
 
 def formatted_digests(turns: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def formatted_digests(turns: DataFrame) -> DataFrame:
     read = format_conversations(turns).select(
         "conv_id", F.length("formatted").cast("long").alias("formatted_chars"),
         read_turns(F.col("formatted")).alias("turns"),
-        read_loss_text(F.col("formatted"), F.col("loss_spans")).alias("loss_text"))
+        read_loss_text("formatted", "loss_spans").alias("loss_text"))
     lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
     return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"),
                        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),

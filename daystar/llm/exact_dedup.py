@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from daystar.llm.cuckoo import CuckooFilter, FilterFull
 
-# Buckets of a new index.  A bucket holds the digests of its share of the
-# corpus: take one for every 100,000 distinct texts expected, at least these.
-BUCKETS = 512
+# A bucket holds the digests of its share of the corpus, at most about so many.
+# Small indexes have the least number of buckets.
+BUCKET_TEXTS = 100_000
+LEAST_BUCKETS = 512
 
 INDEX = "bucket int, cells binary, digests binary, keep_ids array<bigint>, sizes array<bigint>"
 NO_ID = -2**63  # stands for a null id
@@ -92,8 +93,13 @@ def _bucketed(digests: DataFrame, buckets: int) -> DataFrame:
     return digests.withColumn("bucket", F.pmod(F.xxhash64("digest"), F.lit(buckets)).cast("int"))
 
 
+def buckets_for(texts: int) -> int:
+    """Buckets for an index that will hold up to so many texts."""
+    return max(LEAST_BUCKETS, texts // BUCKET_TEXTS)
+
+
 def update_index(index: DataFrame | None, inserts: DataFrame, deletes: DataFrame | None = None,
-                 buckets: int = BUCKETS, id_column: str = "doc_id") -> DataFrame:
+                 buckets: int = LEAST_BUCKETS, id_column: str = "doc_id") -> DataFrame:
     """The index after withdrawing the texts of ``deletes`` and adding ``inserts``.
 
     ``index`` is an earlier result with the same number of ``buckets``, or None
@@ -132,13 +138,14 @@ def live_texts(index: DataFrame) -> DataFrame:
                        F.col("entry.sizes").alias("group_size"))
 
 
-def mark_copies(docs: DataFrame, id_column: str = "doc_id", buckets: int = BUCKETS) -> DataFrame:
+def mark_copies(docs: DataFrame, id_column: str = "doc_id", buckets: int | None = None) -> DataFrame:
     """Say for every document which row of its equal texts stays.
 
     Returns one row per input row: the id column, ``keep_id``, ``group_size``,
     ``kept`` and ``text_sha256``.  Only texts with copies are joined back, as
     a left join whose hot texts adaptive execution splits.
     """
+    buckets = buckets or buckets_for(docs.count())
     copied = live_texts(update_index(None, docs, buckets=buckets, id_column=id_column)).where("group_size > 1")
     marked = docs.select(F.col(id_column), _known_id(id_column).alias("own_id"), digest_column().alias("text_sha256"))
     marked = marked.join(copied, "text_sha256", "left")
@@ -148,13 +155,13 @@ def mark_copies(docs: DataFrame, id_column: str = "doc_id", buckets: int = BUCKE
                          (keep_id == F.col("own_id")).alias("kept"), "text_sha256")
 
 
-def drop_copies(docs: DataFrame, id_column: str = "doc_id", buckets: int = BUCKETS) -> DataFrame:
+def drop_copies(docs: DataFrame, id_column: str = "doc_id", buckets: int | None = None) -> DataFrame:
     """``docs`` with one row of each text, all columns kept; see ``mark_copies``.
 
     Rows meet the index by id and digest together, so the copies of one text
     spread over all tasks.
     """
-    keys = ["__own_id", "__digest"]
+    keys, buckets = ["__own_id", "__digest"], buckets or buckets_for(docs.count())
     kept = live_texts(update_index(None, docs, buckets=buckets, id_column=id_column)).select(
         F.col("keep_id").alias(keys[0]), F.col("text_sha256").alias(keys[1]))
     rows = docs.withColumns({keys[0]: _known_id(id_column), keys[1]: digest_column()})

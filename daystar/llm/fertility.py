@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daystar.llm.batches import map_texts
-from daystar.session import new_run_folder
+from daystar.session import known_size, new_run_folder
 
 MEASURES = ("chars_per_token", "fallback_share", "token_entropy")
 
@@ -187,6 +187,8 @@ def judge(docs: DataFrame, vocabulary: str, group: str = "lang", id_column: str
     measured = spark.read.parquet(folder).withColumn("band", F.coalesce("band", F.lit("")))
     quartiles = measured.where("not base_failed").groupBy("band").agg(
         *(F.percentile_approx(m, [0.25, 0.75], 1000).alias(f"{m}_band") for m in MEASURES))
+    # One row a language: stored, so that Spark sees that they are few and sends them to every task.
+    quartiles = known_size(quartiles, "fertility-bands")
     outside = F.lit(False)
     widening = F.sqrt(F.greatest(F.lit(1.0), SETTLED_TOKENS / F.greatest("n_tokens", F.lit(1))))
     for name in MEASURES:

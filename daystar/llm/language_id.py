@@ -141,11 +141,8 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str | Column] = (
     ``score`` (0 to 1) and ``ambiguous``.  The model's size is fixed by the
     number of languages; it travels by broadcast.
     """
-    import re
-
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kept = docs.select(*keep)
-    letter = re.compile(r"[^\W\d_]")
 
     def make():
         known = shared.value
@@ -153,7 +150,7 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str | Column] = (
         def work(part: pa.RecordBatch) -> dict:
             texts = part.column("text").to_pylist()
             langs, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-            rows = [i for i, t in enumerate(texts) if t and known.languages and letter.search(t)]
+            rows = [i for i, t in enumerate(texts) if t and known.languages and any(map(str.isalpha, t))]
             start = 0
             while start < len(rows):
                 stop, held = start, 0

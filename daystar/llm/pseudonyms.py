@@ -13,11 +13,15 @@ different ones, and the holder of the key can reverse it.
 | social | US social security number that can be given out, ``123-45-6789`` | such numbers |
 | phone | ``+`` and 8 to 15 digits, or ten US digits in groups | numbers with the same country code |
 | address | four numbers up to 255 | such addresses |
-| date | a real day of 1900 to 2099: ``2024-05-31``, ``31.05.2024``, ``5/31/2024``, ``31 May 2024``, ``May 31st, 2024`` | real days so written |
+| date | a real day of 1900 to 2099: ``2024-05-31``, ``31.05.2024``, ``5/31/2024``, ``31 May 2024``, ``May 31st, 2024`` | real days with as many digits in day and month |
 | mail | ``name@host`` | letters and digits of the name, each within its script |
 | secret | ``AKIA`` keys, long quoted hexadecimal tokens | letters and digits after the prefix |
+| network | global and local IPv6 addresses | addresses written with the same digits and the same first group |
 
-Other digits stay as they are.  Null texts stay null.
+A day has one pseudonym however it is written, unless a style cannot tell that
+one apart (``Dec`` never becomes ``May``, which is short and long at once).
+Mail names, accounts and tokens have one in upper and lower case.  Other digits
+stay as they are.  Null texts stay null; repeated rows get the same pseudonyms.
 """
 
 from __future__ import annotations
@@ -45,7 +49,7 @@ IBAN_COUNTRIES = {
     25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV",
     29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
 }
-_IBAN = "|".join(rf"(?:{'|'.join(names.split())})\d\d(?:[ -]?[A-Z0-9]){{{length - 4}}}"
+_IBAN = "|".join(rf"(?:{'|'.join(names.split())})\d\d(?:[ -]?[A-Za-z0-9]){{{length - 4}}}"
                  for length, names in IBAN_COUNTRIES.items())
 
 MONTHS = ("January", "February", "March", "April", "May", "June", "July", "August", "September", "October",
@@ -67,8 +71,10 @@ _HOST = rf"(?:(?:{_SPACED}|-)++\.)+(?:(?![\d_]){_SPACED}){{2,}}(?!{_SPACED})"
 FINDER = re.compile(rf"""
     (?P<mail>(?u:(?<!{_SPACED})(?<!{_MARKS})(?:{_SPACED}++|{_MARKS}++)++@{_HOST}
       |(?<!\w)(?<!{_MARKS})(?:\w++|{_MARKS}++)++(?<={_UNSPACED})@{_HOST}))
-  | (?P<secret>(?<![A-Za-z0-9])AKIA[A-Z0-9]{{16}}(?![A-Za-z0-9])|(?<=")[0-9a-f]{{32,64}}(?="))
-  | (?P<iban>(?<![A-Za-z0-9])(?=[A-Z][A-Z]\d\d)(?:{_IBAN})(?![A-Za-z0-9]))
+  | (?P<secret>(?<![A-Za-z0-9])AKIA[A-Z0-9]{{16}}(?![A-Za-z0-9])
+      |(?<=["'])(?:[0-9a-f]{{32,64}}|[0-9A-F]{{32,64}})(?=["']))
+  | (?P<network>(?<![\w:.])(?:[23][0-9A-Fa-f]{{3}}|(?i:fe80|f[cd][0-9a-f]{{2}})):[0-9A-Fa-f:]{{2,34}}(?![\w:]))
+  | (?P<iban>(?<![A-Za-z0-9])(?=[A-Za-z][A-Za-z]\d\d)(?i:{_IBAN})(?![A-Za-z0-9]))
   | (?P<social>(?<![\w.+-])\d{{3}}-\d\d-\d{{4}}(?![\w-]))
   | (?P<phone>\+\d{{1,3}}[ ]?\(\d{{3}}\)[ ]?\d{{3}}-\d{{4}}(?!\d)
       |(?<![\w+])\+(?:1(?:{_GAP}\d){{10}}|[2-9](?:{_GAP}\d){{5,12}}{_GAP}\d\d
@@ -85,7 +91,7 @@ FINDER = re.compile(rf"""
 
 # Mail holds an @ and a secret starts in one of two ways; every other kind has
 # digits.  Texts with none of these are passed on unread.
-_HINT = re.compile(r'[@0-9]|AKIA|"[0-9a-f]{32}')
+_HINT = re.compile(r"""[@0-9]|AKIA|["'](?:[0-9a-f]{32}|[0-9A-F]{32})""")
 
 
 class Permutation:
@@ -211,6 +217,17 @@ def _alphabet_of(character: str) -> str:
     return _alphabet(ord(character) >> 8, category) if character > "\x7f" and category[0] in "LN" else character
 
 
+def _kind_of_day(day: date) -> tuple[bool, bool, bool]:
+    """What a date's style may show of it: digits of day and month, and whether the day could be a month."""
+    return day.day > 9, day.day > 12, day.month > 9
+
+
+def _in_lower_case(change: Callable[[str], str], text: str) -> str:
+    """``change`` applied to ``text`` in lower case; A-Z come back in their places."""
+    changed = change("".join(c.lower() if c.isascii() else c for c in text))
+    return "".join(new.upper() if old.isascii() and old.isupper() else new for old, new in zip(text, changed))
+
+
 class Pseudonymiser:
     """Replaces values by pseudonyms under one key (1 to 64 bytes)."""
 
@@ -234,8 +251,12 @@ class Pseudonymiser:
         return _refill(text, f"{self._permute(int(digits), 10**width, 'card', lambda v: luhn_valid(f'{v:0{width}}')):0{width}}")
 
     def iban(self, text: str) -> str:
+        if text.islower():
+            return self.iban(text.upper()).lower()
         plain = re.sub("[ -]", "", text)
         country, check, account = plain[:2], plain[2:4], plain[4:]
+        if not plain.isupper():  # no account mixes cases
+            return text
         if check != _iban_check(country, account):
             return text
         account = self._characters(account, f"iban {country}")
@@ -268,14 +289,15 @@ class Pseudonymiser:
 
         def fits(value: int) -> bool:
             day = date.fromordinal(start + value)
-            return read_date(write_date(day, text)) == (day, found[1])
+            return _kind_of_day(day) == _kind_of_day(found[0]) and read_date(write_date(day, text)) == (day, found[1])
 
         value = self._permute(found[0].toordinal() - start, end - start, "date", fits)
         return write_date(date.fromordinal(start + value), text)
 
     def _characters(self, text: str, kind: str) -> str:
         """Permute letters and digits among all texts with the same pattern of them."""
-        alphabets = ["0123456789abcdef" if kind == "hexadecimal" else _alphabet_of(c) for c in text]
+        digits = "0123456789abcdef"
+        alphabets = [digits if kind == "hexadecimal" and c in digits else _alphabet_of(c) for c in text]
         value, size = 0, 1
         for character, alphabet in zip(text, alphabets):
             value = value * len(alphabet) + alphabet.index(character)
@@ -289,12 +311,21 @@ class Pseudonymiser:
     def mail(self, text: str) -> str:
         name, host = text.rsplit("@", 1)
         own = name.lstrip("._+-")  # what stands before may belong to the sentence
-        return f"{name[:len(name) - len(own)]}{self._characters(own, 'mail')}@{host}"
+        return f"{name[:len(name) - len(own)]}{_in_lower_case(lambda t: self._characters(t, 'mail'), own)}@{host}"
 
     def secret(self, text: str) -> str:
         if text.startswith("AKIA"):
             return "AKIA" + self._characters(text[4:], "key")
-        return self._characters(text, "hexadecimal")
+        changed = self._characters(text.lower(), "hexadecimal")
+        return changed if text == text.lower() else changed.upper()
+
+    def network(self, text: str) -> str:
+        try:
+            ipaddress.IPv6Address(text)
+        except ValueError:
+            return text
+        first, rest = text.split(":", 1)
+        return f"{first}:{_in_lower_case(lambda t: self._characters(t, 'hexadecimal'), rest)}"
 
     def replace(self, text: str) -> tuple[str, int]:
         """The text with pseudonyms, and how many values were replaced."""

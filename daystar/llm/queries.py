@@ -81,15 +81,28 @@ def live_token_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Token totals by source, language and tokenizer version after exact copies have gone.
 
     All documents come in as one batch; the copies that exact de-duplication
-    drops leave as a second one.
+    drops leave as a second one.  Then the documents that stay and are not
+    English are counted anew with a vocabulary for many languages.  The first
+    batch is committed again at the end, as after a job that was restarted.
     """
     docs, run = _documents(spark, folder), new_run_folder(spark, "token-totals")
-    token_rollups.count_tokens(docs, _vocabulary("byte_bpe_50k.tiktoken"), "byte_bpe_50k").write.parquet(f"{run}/counts")
-    counted = spark.read.parquet(f"{run}/counts")
-    dropped = exact_dedup.mark_copies(docs).where("not kept").select("doc_id")
+
+    def counted_with(docs: DataFrame, vocabulary: str) -> DataFrame:
+        counts = token_rollups.count_tokens(docs, _vocabulary(f"{vocabulary}.tiktoken"), vocabulary)
+        counts.write.parquet(f"{run}/{vocabulary}")
+        return spark.read.parquet(f"{run}/{vocabulary}")
+
+    counted = counted_with(docs, "byte_bpe_50k")
+    exact_dedup.mark_copies(docs).where("not kept").select("doc_id").write.parquet(f"{run}/dropped")
+    dropped = spark.read.parquet(f"{run}/dropped")
     ledger = token_rollups.TokenLedger(f"{run}/ledger")
     ledger.commit("arrivals", token_rollups.signed(counted, 1))
     ledger.commit("copies-dropped", token_rollups.signed(counted.join(dropped, "doc_id", "left_semi"), -1))
+    foreign = ~F.col("lang").eqNullSafe("en")
+    recounted = counted_with(docs.where(foreign), "byte_bpe_multi_50k")
+    ledger.commit("other-languages-recounted", token_rollups.revised(
+        *(counts.join(dropped, "doc_id", "left_anti") for counts in (counted.where(foreign), recounted))))
+    ledger.commit("arrivals", token_rollups.signed(counted, 1))
     return ledger.totals(spark)
 
 

@@ -19,6 +19,23 @@ def test_stages_keep_clean_documents_and_pack_them(spark, sf0001):
     assert packed.select("doc_id").distinct().count() == docs.count()
 
 
+def test_personal_data_takes_the_key_that_is_set(spark, monkeypatch, sf0001):
+    docs = spark.createDataFrame([(1, "born 1984-02-29", "en", "s")], "doc_id bigint, text string, lang string, source string")
+    texts = []
+    for key in ("", "one", "two"):
+        monkeypatch.setenv("PSEUDONYM_KEY", key)
+        texts.append(corpus_pipeline.without_personal_data(spark, docs, sf0001).first()["text"])
+    assert len({*texts, "born 1984-02-29"}) == 4
+
+
+def test_whole_run_packs_what_the_stages_keep(spark, sf0001):
+    docs = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
+    packed = corpus_pipeline.run(spark, sf0001).groupBy("doc_id").agg(F.sum("length"), F.max("doc_tokens")).collect()
+    assert all(length == tokens for _, length, tokens in packed)
+    kept = [docs[doc_id] for doc_id, *_ in packed]
+    assert len(kept) == len(set(kept)) and all(any(map(str.isalpha, text)) for text in kept)
+
+
 def test_stages_keep_columns_named_like_their_own(spark, odd_docs, sf0001, vocabularies):
     names = ["score", "lang_pred", "ambiguous", "n_replaced", "keep_id", "group_size", "fingerprint", "component_id",
              "start", "length", "tokens"]

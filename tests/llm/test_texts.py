@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import time
 from collections import Counter
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -29,6 +31,41 @@ def test_chat_texts_come_back_from_the_format(spark):
         assert (rows[conv]["loss_chars"], rows[conv]["loss_sha256"]) == (len(loss), hashlib.sha256(loss.encode()).hexdigest())
 
 
+def test_time_of_formatting_grows_with_the_length(spark):
+    # Made-up conversations: one of 20,000 turns among short ones.
+    turns = spark.range(20_000).selectExpr("0L conv_id", "id turn", "if(id % 2 = 0, 'user', 'assistant') role",
+                                           "concat('text \U0001f642 <|', id) text")
+    start = time.monotonic()
+    row = chat.formatted_digests(turns).first()
+    assert time.monotonic() - start < 15
+    loss = "".join(f"text \U0001f642 <|{i}" for i in range(1, 20_000, 2))
+    assert (row["n_turns"], row["loss_sha256"]) == (20_000, hashlib.sha256(loss.encode()).hexdigest())
+
+
+def test_no_turns_give_no_texts(spark):
+    turns = spark.createDataFrame([], "conv_id bigint, turn bigint, role string, text string")
+    assert chat.formatted_digests(turns).count() == 0
+
+
+def test_seats_are_drawn_like_those_of_single_customers():
+    random = np.random.default_rng(1)
+
+    def tables_one_by_one(customers, pull, discount):
+        tables = 1
+        for seated in range(1, customers):
+            tables += random.random() < pull / (pull + seated - discount * tables)
+        return tables
+
+    for customers in (1, 2, 8, 60):
+        plain = [tables_one_by_one(customers, 4.0, 0.8) for _ in range(5000)]
+        seat = lambda rows, each: language_model.seat(np.full(rows, customers), np.full(rows, 4.0), 0.8, random, np.full(rows, each))
+        assert seat(1, 5000)[0] / 5000 == pytest.approx(np.mean(plain), rel=0.03)  # restaurants seated side by side
+        assert seat(5000, 1).mean() == pytest.approx(np.mean(plain), rel=0.03)
+        assert seat(5000, 1).std() == pytest.approx(np.std(plain), rel=0.1)
+    many = language_model.seat(np.array([2]), np.array([5.0]), 0.8, random, np.array([1_000_000]))[0]
+    assert many == pytest.approx(1_000_000 * (1 + 5 / (5 + 1 - 0.8)), rel=0.001) and many % 1_000_000
+
+
 def test_adjacent_turns_of_a_role_share_a_header(spark):
     turns = spark.createDataFrame([(1, 1, "user", "a"), (1, 2, "user", "b"), (1, 3, "assistant", "c")],
                                   "conv_id int, turn int, role string, text string")
@@ -39,8 +76,6 @@ def test_adjacent_turns_of_a_role_share_a_header(spark):
 @given(st.lists(st.integers(0, 3), max_size=40))
 @settings(max_examples=200, deadline=None)
 def test_repeated_words_are_those_in_repeated_windows(words):
-    import numpy as np
-
     windows = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
     again = Counter(windows)
     covered = {i + k for i, w in enumerate(windows) if again[w] > 1 for k in range(5)}
@@ -69,6 +104,8 @@ def test_languages_of_held_out_documents(spark, odd_docs, no_docs, sf001):
     odd = {r["text"]: r for r in language_id.identify(odd_docs, model, ["text"]).collect()}
     assert all(odd[t]["lang_pred"] == "und" for t in (None, "", "42", " \n\t "))
     assert all(0 <= r["score"] <= 1 for r in odd.values())
+    letterless = odd_docs.sparkSession.createDataFrame([(1, "½ 25"), (2, "① ②"), (3, "½ the way")], "doc_id int, text string")
+    assert [r["lang_pred"] == "und" for r in language_id.identify(letterless, model).orderBy("doc_id").collect()] == [True, True, False]
     assert {r["lang_pred"] for r in language_id.identify(odd_docs, language_id.fit(no_docs)).collect()} == {"und"}
 
 
@@ -125,6 +162,22 @@ def test_each_form_is_replaced_within_its_format(value, pattern):
         assert pseudonyms.Pseudonymiser(key, back=True).replace(changed) == (text, 1)
 
 
+def test_a_day_has_one_pseudonym_in_every_style():
+    names = pseudonyms.Pseudonymiser(b"key")
+    for forms in (("3 May 2024", "2024-05-03", "5/3/2024", "03.05.2024", "May 3rd, 2024"), ("Dec 25, 2021", "12/25/2021", "2021-12-25")):
+        assert len({pseudonyms.read_date(names.replace(form)[0])[0] for form in forms}) == 1
+
+
+def test_letter_case_does_not_part_pseudonyms():
+    # Made-up names, accounts and tokens.
+    names = pseudonyms.Pseudonymiser(b"key")
+    token = "04dbebab91ab85687d33eeaaf9ac699e"
+    for value in ("ann@x.com", "gb29nwbk60161331926819", f'"{token}"', "2001:db8::8a2e:370:7334"):
+        lower, upper = names.replace(value)[0], names.replace(value.upper())[0]
+        assert lower.upper() == upper.upper() != value.upper()
+    assert names.replace("at 12:30:45 in std::string") == ("at 12:30:45 in std::string", 0)
+
+
 def test_one_value_has_one_pseudonym_however_it_is_written():
     # Made-up values that only look personal stay.
     names = pseudonyms.Pseudonymiser(b"key")

@@ -51,6 +51,13 @@ def test_packing_keeps_every_token_once(odd_docs, no_docs, vocabularies):
     assert packing.pack_documents(no_docs, path, 1).count() == 0
 
 
+def test_buckets_hold_sequences_of_one_length(spark, odd_docs, scratch, vocabularies):
+    packed = packing.pack_documents(odd_docs, f"{vocabularies}/byte_bpe_50k.json", end_id=1)
+    packing.write_buckets(packed, f"{scratch}/buckets")
+    stored = spark.read.parquet(f"{scratch}/buckets")
+    assert stored.where("bucket <> length").isEmpty() and stored.count() == packed.count()
+
+
 def test_binary_pieces():
     assert packing.binary_pieces(1100, 2048) == [1024, 64, 8, 4]
     assert packing.binary_pieces(4097, 2048) == [2048, 2048, 1]
