@@ -3,6 +3,10 @@
 Every stage takes the session, the documents that the stage before has kept,
 and the folder of the input tables, and returns a table.  ``run`` applies them
 in order and stores each result in the shared folder.
+
+Null texts count as empty and have no language, so they go with the first
+stage.  Of equal texts the document with the largest id stays, of near copies
+the one with the smallest.
 """
 
 from __future__ import annotations
@@ -37,9 +41,13 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace personal numbers, dates and addresses by pseudonyms."""
+    """Replace personal numbers, dates and addresses by pseudonyms, under the key in ``PSEUDONYM_KEY``.
+
+    Without that environment variable a published example key is used: whoever has it can turn pseudonyms back.
+    """
+    key = os.environ.get("PSEUDONYM_KEY", "").encode() or EXAMPLE_KEY
     others = F.struct(*(c for c in docs.columns if c != "text")).alias("doc")
-    done = pseudonyms.pseudonymise(docs.select(others, "text"), EXAMPLE_KEY)
+    done = pseudonyms.pseudonymise(docs.select(others, "text"), key)
     return done.select(*(F.col("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))
 
 
