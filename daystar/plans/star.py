@@ -1,10 +1,12 @@
 """Star-schema jobs: dimension histories, fact builds, reloads and backfills.
 
-The warehouse keeps four kinds of stored tables under one root folder:
+The warehouse keeps five kinds of stored tables under one root folder:
 
 * ``history/<dim>/<version>``: each dimension history is written to a new
   folder on every build, never over the folder a plan is reading;
 * ``fact/arrests``: the arrest fact, partitioned by event day;
+* ``latest/<dim>/<day>``: the latest row of each code, from which the next
+  day's load goes on;
 * ``releases/arrests``: what readers see of the fact, after its checks;
 * ``reports/...``: quality reports.
 
@@ -213,20 +215,44 @@ def reload_fact_day(spark: SparkSession, wh: Warehouse, rows: DataFrame, day: dt
     return read_fact(spark, wh.fact)
 
 
+def latest_through(spark: SparkSession, wh: Warehouse, rows: DataFrame, through: dt.date, spec: DimensionSpec,
+                   order_by: Sequence[str] = LATEST_ROW_ORDER) -> DataFrame:
+    """The latest row of each code among those landed through a day, stored for later days.
+
+    Starts from what the last day before it has stored and reads only the
+    landing days since then; a first load reads them all.  Loading a day again
+    gives the same rows.  When a landing day is replaced that later loads have
+    read, load the days from it on again, in order.
+    """
+    folder = wh.table("latest", spec.name)
+    stored = [name for name in list_subfolders(spark, folder) if name.startswith("day=")
+              and name < f"day={through}" and path_exists(spark, f"{folder}/{name}/_SUCCESS")]
+    day = F.col("partition_date").cast("string")
+    fresh = rows.where(day <= through.isoformat())
+    if stored:
+        fresh = fresh.where(day > stored[-1].removeprefix("day="))
+    fresh = fresh.select(spec.code, spec.desc, *order_by)
+    if stored:
+        fresh = fresh.unionByName(spark.read.parquet(f"{folder}/{stored[-1]}").select(*fresh.columns))
+    latest = dims.latest_by_day(fresh.withColumn(LANDING_DAY, F.lit(through)), spec.code, spec.desc, LANDING_DAY, order_by)
+    replace_table(latest, f"{folder}/day={through}")
+    return spark.read.parquet(f"{folder}/day={through}")
+
+
 def snapshot_dimensions(spark: SparkSession, wh: Warehouse, rows: DataFrame, through: dt.date,
                         run_ts: dt.datetime, order_by: Sequence[str] = LATEST_ROW_ORDER,
                         specs: Sequence[DimensionSpec] = DIMENSIONS) -> dict[str, DataFrame]:
     """One daily snapshot step of every dimension, on top of its stored history.
 
     The source is each code's latest description among rows landed through
-    ``through``; the step runs at ``run_ts``.  The previous history is the
+    ``through``, found by ``latest_through``; the step runs at ``run_ts``.  The previous history is the
     newest version folder (none on a first load); the new history goes to a
     new folder and is returned, versioned, by short name.
     """
-    landed = with_landing_day(rows).where(F.col(LANDING_DAY) <= F.lit(through))
     built = {}
     for spec in specs:
-        source = dims.latest_description(landed, spec.code, spec.desc, order_by, spec.id_name, spec.desc_name)
+        latest = latest_through(spark, wh, rows, through, spec, order_by)
+        source = latest.select(F.col(spec.code).alias(spec.id_name), F.col(spec.desc).alias(spec.desc_name))
         previous = wh.latest_version(spark, "history", spec.name)
         history = None
         if previous:

@@ -27,15 +27,19 @@ def csv_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
 
 
-def read_csv_feed(spark: SparkSession, paths: str | Sequence[str], field_types: Sequence[tuple[str, str]]) -> DataFrame:
+def read_csv_feed(spark: SparkSession, paths: str | Sequence[str], field_types: Sequence[tuple[str, str]],
+                  null_tokens: Sequence[str] = ()) -> DataFrame:
     """CSV files with a header, each bound by its own; quoted fields may hold
-    commas, doubled quotes and line breaks, and empty fields are NULL.
+    commas, doubled quotes and line breaks.  Empty fields are NULL, and so is text
+    equal to one of ``null_tokens``.
 
     A value that is no such number fails the read, and so does a file that
     ends inside quotes.
     """
     pages = read_request_pages(csv_files(spark, paths), field_types)
     whole = F.when(F.col("readable"), F.col("rows")).otherwise(F.raise_error(F.concat(F.lit("unreadable file "), "path")))
+    if null_tokens:
+        whole = F.transform(whole, lambda row: F.transform(row, lambda v: F.when(~v.isin(list(null_tokens)), v)))
     records = request_records(pages.select("path", whole.alias("rows")), field_types, extra=["path"])
     checked = F.when(F.col("bad_values") == 0, F.col(field_types[0][0])).otherwise(
         F.raise_error(F.concat(F.lit("a value has the wrong type in "), "path")))

@@ -10,12 +10,15 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from daystar.operators.quality import count_values, unique_so_far
 from daystar.operators.releases import publish_release, read_published, read_release, write_release
 from daystar.operators.writers import UnfitValueError, append_following, read_growing, reload, replace_table
 from daystar.plans.checks import check_and_publish
+from daystar.plans.landing import load_request_files
 from daystar.plans.page_loads import load_from_pages
 from daystar.plans.report_queries import request_response_times, request_version_history
-from daystar.plans.star import Warehouse
+from daystar.plans.settings import PD
+from daystar.plans.star import Warehouse, latest_through, snapshot_dimensions
 from daystar.sources.feeds import ARREST_FACT_SCHEMA, ARREST_LANDED_SCHEMA, REQUEST_FIELD_TYPES
 from tests.test_landing import PAYLOAD_SCHEMA
 
@@ -120,6 +123,48 @@ def test_a_failed_release_leaves_other_sessions_as_they_were(spark, scratch):
     assert shown() == []
 
 
+def test_a_daily_load_reads_its_own_landing_day(spark, sf0001, scratch):
+    rows = spark.read.parquet(f"{sf0001}/arrest_feed.parquet")
+    days = [dt.date(2025, 6, d) for d in (10, 11, 12)]
+    whole, daily = Warehouse(f"{scratch}/whole"), Warehouse(f"{scratch}/daily")
+    for day in [*days, days[-1]]:  # the last day is loaded twice
+        at = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
+        known = rows if day == days[0] else rows.where(F.col("partition_date") == day.isoformat())
+        latest = latest_through(spark, daily, known, day, PD)
+        expected = latest_through(spark, Warehouse(f"{scratch}/fresh-{day}"), rows, day, PD)
+        assert latest.exceptAll(expected).isEmpty() and latest.count() == expected.count() > 0
+        for wh, source in ((whole, rows), (daily, known)):
+            snapshot_dimensions(spark, wh, source, day, at)
+    histories = [spark.read.parquet(wh.latest_version(spark, "history", "pd")) for wh in (whole, daily)]
+    assert histories[0].exceptAll(histories[1]).isEmpty() and histories[0].count() == histories[1].count()
+
+
+def test_uniqueness_from_kept_counts(spark, scratch):
+    rows = lambda *values: spark.createDataFrame([(v,) for v in values], "k long")
+    for day, values in (("2025-06-01", (1, 2, 2, None, None)), ("2025-06-02", (1, 3)), ("2025-06-03", (4,)), ("2025-06-03", (3, 5))):
+        count_values(rows(*values), "k", scratch, day)
+    found = lambda day=None: sorted(tuple(r) for r in unique_so_far(spark, scratch, day).collect())
+    assert found() == [("1", 2), ("2", 2), ("3", 2)]
+    assert found("2025-06-02") == [("1", 2), ("3", 2)] and found("2025-06-03") == [("3", 2)]
+
+
+def test_files_load_by_day_and_a_cut_off_file_fails_its_day(spark, scratch):
+    # Made-up daily files; the second of the third day ends inside quotes.
+    files = {"2025-06-01": "unique_key,city\n1,5\" pipe\n2, x \n", "2025-06-02/b": "city,latitude,unique_key\n\"a,\nb\",1.5,3\n",
+             "2025-06-03_1": "unique_key,city\n4,ok\n", "2025-06-03_2": 'unique_key,city\n5,"cut', "2025-06-04": "unique_key\n"}
+    for name, text in files.items():
+        path = os.path.join(scratch, "in", f"{name}.csv")
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as file:
+            file.write(text)
+    for _ in range(2):
+        table, report = load_request_files(spark, Warehouse(f"{scratch}/wh"), [f"{scratch}/in/*.csv", f"{scratch}/in/*/*.csv"])
+        assert sorted(map(tuple, table.select("unique_key", "city", "latitude").collect())) == [
+            (1, '5" pipe', None), (2, " x ", None), (3, "a,\nb", 1.5)]
+        assert {str(r.partition_date): (r.records_processed, r.status) for r in report.collect()} == {
+            "2025-06-01": (2, "loaded"), "2025-06-02": (1, "loaded"), "2025-06-03": (0, "failed"), "2025-06-04": (0, "skipped_no_data")}
+
+
 def test_reload_keeps_the_tables_own_columns(spark, scratch):
     replace_table(spark.createDataFrame([(1, "x")], "k int, kept string"), scratch)
     for _ in range(2):
