@@ -59,6 +59,12 @@ def event_day(c: str | Column) -> Column:
     return F.when(is_valid_iso_datetime(c), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
 
 
+def clock_time(c: str | Column) -> Column:
+    """A feed's clock time ``YYYY-MM-DDTHH:MM:SS[.f]`` as a zone-less timestamp; NULL for anything else."""
+    c = _col(c)
+    return F.when(is_valid_iso_datetime(c) & (F.length(c) > 10), c.try_cast("timestamp_ntz"))
+
+
 def midnight(day: str | Column | dt.date) -> Column:
     """Start of a day as a zone-less timestamp."""
     d = F.lit(day) if isinstance(day, dt.date) else _col(day)

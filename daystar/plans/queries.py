@@ -18,6 +18,8 @@ QUERY_MODULES = (
     "daystar.plans.page_loads",
     "daystar.plans.report_queries",
     "daystar.plans.request_extracts",
+    "daystar.plans.request_reports",
+    "daystar.plans.request_star",
     "daystar.plans.stream_queries",
 )
 
