@@ -226,17 +226,13 @@ def stage_arrest_day(spark: SparkSession, folder: str, day: dt.date = STAGE_DAY)
     return spark.read.parquet(path).drop("_loaded_at", "_loaded_by")
 
 
-def _staged_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return stage_requests(read_table(spark, folder, "request_feed"))
-
-
 def stage_request_day(spark: SparkSession, folder: str, day: dt.date = STAGE_DAY) -> DataFrame:
-    """Replace one landed day in the staged request table, other days unchanged."""
+    """Replace one landed day in the staged request table; other days are neither read nor written."""
     wh = Warehouse.fresh(spark, "stage_requests")
     path = wh.table("staging", "requests")
-    staged = with_audit(_staged_requests(spark, folder))
-    replace_partitions(staged, path, ["partition_date"])
-    replace_partition(staged.where(F.col("partition_date") == F.lit(day)), path, "partition_date", day)
+    staged = with_audit(stage_requests(increment(read_table(spark, folder, "request_feed"), day, incremental=True)))
+    ensure_table(spark, staged, path, ["partition_date"])
+    replace_partition(staged, path, "partition_date", day)
     table = read_stored(spark, path)
     return table.where(F.col("partition_date") == F.lit(day)).select(*REQUEST_FIELDS, "partition_date")
 
@@ -249,7 +245,7 @@ def stage_requests_append(spark: SparkSession, folder: str) -> DataFrame:
     """
     wh = Warehouse.fresh(spark, "append_requests")
     path = wh.table("staging", "requests")
-    append_increment(with_audit(_staged_requests(spark, folder)), path, ["partition_date"])
+    append_increment(with_audit(stage_requests(read_table(spark, folder, "request_feed"))), path, ["partition_date"])
     return read_stored(spark, path).select(*REQUEST_FIELDS, "partition_date")
 
 
