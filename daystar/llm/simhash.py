@@ -10,7 +10,8 @@ at most 2 lie in the lower segment or at most 1 lies in the upper one.
 * Upper segment: every fingerprint is filed under its own value and looks up
   the 33 values within one bit.
 
-Rows that meet under a value are compared in full, in blocks.  Equal
+Rows that meet under a value are compared in full, in blocks; in crowded places
+groups grow one after the other and leave the comparison.  Equal
 fingerprints are one entry from the start, and a group of linked entries leaves
 as a star of links, so neither copies nor dense groups are written out as pairs.
 
@@ -114,6 +115,25 @@ def _stars(marks: np.ndarray, probe: np.ndarray) -> list[tuple[int, int]]:
     return [(int(marks[a]), int(marks[top(a)])) for a in range(len(marks)) if above[a] != a]
 
 
+def _crowd_stars(marks: np.ndarray) -> list[tuple[int, int]]:
+    """The same links for a crowded place, whose ``marks`` are sorted.
+
+    Each group grows from its smallest mark, and what has joined a group is not
+    compared with later marks again.  So thousands of variants of one text cost
+    little more than one look at each.
+    """
+    links, left = [], np.arange(len(marks))
+    while len(left):
+        root, left = left[0], left[1:]
+        waiting = np.array([root])
+        while len(waiting) and len(left):
+            some = max(1, _BLOCK * _BLOCK // len(left))
+            near = (np.bitwise_count(marks[waiting[:some], None] ^ marks[None, left]) <= MAX_BITS).any(0)
+            links += [(int(mark), int(marks[root])) for mark in marks[left[near]]]
+            waiting, left = np.concatenate([waiting[some:], left[near]]), left[~near]
+    return links
+
+
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare the entries of each place; they arrive sorted by place."""
 
@@ -123,8 +143,12 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts, ends = np.concatenate([[0], changed]), np.concatenate([changed, [len(place)]])
         found = []
         for a, b in zip(*(x[ends - starts > 1].tolist() for x in (starts, ends))):
+            own = marks[a:b].view("<u8")
+            if b - a > _BLOCK:
+                found += _crowd_stars(np.unique(own))
+                continue
             order = np.argsort(marks[a:b])
-            found += _stars(marks[a:b][order].view("<u8"), probe[a:b][order])
+            found += _stars(own[order], probe[a:b][order])
         pairs = np.array(found, "<u8").reshape(-1, 2).view("<i8")
         return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0].copy()), pa.array(pairs[:, 1].copy())], names=["a", "b"])
 

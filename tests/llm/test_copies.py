@@ -90,6 +90,20 @@ def test_near_links_find_all_within_four_bits(spark):
     assert {m: found.get(m, m) for m in marks} == _components(marks, near)
 
 
+def test_crowded_places_give_the_same_groups():
+    draw = random.Random(9)
+    marks = set()
+    for _ in range(25):  # variants of one fingerprint, and some on their own
+        middle = draw.getrandbits(64)
+        marks |= {middle ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, 3))) for _ in range(60)}
+        marks |= {draw.getrandbits(64) for _ in range(10)}
+    marks = np.array(sorted(marks), "<u8")
+    near = [(int(marks[a]), int(marks[b])) for a, b in zip(*np.nonzero(np.triu(np.bitwise_count(marks[:, None] ^ marks) <= 4, 1)))]
+    links = simhash._crowd_stars(marks)
+    assert len(links) < len(marks)
+    assert _components(marks.tolist(), links) == _components(marks.tolist(), near)
+
+
 def test_components_of_chains_and_stars(spark):
     draw = random.Random(1)
     links = [(draw.randrange(900), draw.randrange(900)) for _ in range(400)] + [(1000 + i, 1001 + i) for i in range(200)]
