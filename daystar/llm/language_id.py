@@ -4,7 +4,8 @@ Every language has a codeword; one binary classifier per bit weighs hashed
 letter n-grams (three UTF-8 bytes of the lower-cased text) for or against the
 bit.  Decoding takes the language whose codeword loses least against all bits,
 each weighted by how sure its classifier is, so single wrong bits are outvoted.
-A text whose best two languages are close is flagged as ambiguous.
+A text whose best two languages are close is flagged as ambiguous; of equally
+near ones the first by name is given.  Repeated rows are judged each on its own.
 
 A null text, or one without any letter, is ``und`` with score 0 and not
 ambiguous.  With no labelled text at all, every text is ``und``.
