@@ -84,7 +84,9 @@ def requests_near_arrests(spark: SparkSession, folder: str, feet: int = NEAR_FEE
     """For every arrest, the requests made within ``feet`` of it in the ``days`` before: how many, and the nearest.
 
     Arrests and requests of one point and day are one row each before they meet, so busy addresses form no pairs.
-    Points are filed under squares of ``feet`` a side; an arrest looks into its own and the eight around it.
+    Arrests are filed under squares of ``feet`` a side and periods of ``days``; a request goes to all squares and periods
+    that it can be near to.  So an arrest meets all its requests in one place, where they are counted as they come; the
+    nearest is looked up once its distance is known, and no pairs are ever kept or sorted.
     """
     arrests = latest_per_key(read_table(spark, folder, "arrest_feed").select(
         "arrest_key", "fetched_at", event_day("arrest_date").alias("event_day"), F.col("x_coord_cd").try_cast("double").alias("x"),
@@ -95,15 +97,20 @@ def requests_near_arrests(spark: SparkSession, folder: str, feet: int = NEAR_FEE
                 .agg(F.count(F.lit(1)).alias("n"), F.min("unique_key").alias("first_key"))
                 .where("rx is not null and ry is not null and made is not null"))
     square = lambda c: F.floor(F.col(c) / feet)
-    around = F.explode(F.array(*(F.lit(step) for step in (-1, 0, 1))))
-    spots = arrests.where("event_day is not null and x is not null and y is not null").select("event_day", "x", "y").distinct()
-    looking = (spots.withColumn("_dx", around).withColumn("_dy", around)
-               .withColumns({"sx": square("x") + F.col("_dx"), "sy": square("y") + F.col("_dy")}))
+    period = lambda day: F.floor(F.unix_date(day) / days)
+    around = lambda c: F.explode(F.array(*(square(c) + step for step in (-1, 0, 1))))
+    place, spot = ["sx", "sy", "period"], ["event_day", "x", "y"]
+    spots = arrests.where("event_day is not null and x is not null and y is not null").select(*spot).distinct().withColumns(
+        {"sx": square("x"), "sy": square("y"), "period": period("event_day")})
+    reach = (requests.withColumn("sx", around("rx")).withColumn("sy", around("ry"))
+             .withColumn("period", F.explode(F.sequence(period(F.date_add("made", 1)), period(F.date_add("made", days)))))
+             .hint("merge"))  # many times the requests: too many to send to every task
     distance = F.pow(F.col("x") - F.col("rx"), 2) + F.pow(F.col("y") - F.col("ry"), 2)
-    met = looking.join(requests.withColumns({"sx": square("rx"), "sy": square("ry")}), ["sx", "sy"]).where(
-        (distance <= feet * feet) & F.datediff("event_day", "made").between(1, days))
-    near = met.groupBy("event_day", "x", "y").agg(
-        F.sum("n").alias("near"), F.min(F.struct(distance.alias("distance"), "first_key"))["first_key"].alias("nearest"))
+    in_time = F.datediff("event_day", "made").between(1, days)
+    counted = spots.join(reach, place).where((distance <= feet * feet) & in_time).groupBy(*place, *spot).agg(
+        F.sum("n").alias("near"), F.min(distance).alias("closest"))
+    near = counted.join(reach, place).where((distance == F.col("closest")) & in_time).groupBy(*place, *spot, "near").agg(
+        F.min("first_key").alias("nearest")).drop(*place)
     placed = F.col("event_day").isNotNull() & F.col("x").isNotNull() & F.col("y").isNotNull()
     return arrests.join(near, ["event_day", "x", "y"], "left").select(
         "arrest_key", "event_day", F.when(placed, F.coalesce("near", F.lit(0))).alias("near_requests"),
