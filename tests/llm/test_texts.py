@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import hashlib
 import math
 import re
@@ -9,6 +10,7 @@ import time
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -127,6 +129,15 @@ def test_likelihood_beats_unigrams_on_held_out_documents(spark, odd_docs, no_doc
     assert language_model.score_documents(no_docs.selectExpr("*", "true as learned"), "learned").count() == 0
 
 
+def test_blocks_of_texts_are_read_one_at_a_time(spark, scratch, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 200)
+    monkeypatch.setattr(language_model, "new_run_folder", lambda *_: f"{scratch}/model")
+    docs = spark.range(0, 60, 1, 2).selectExpr("id as doc_id", "concat('word ', id % 9, ' and some more words') as text", "true as learned")
+    assert language_model.score_documents(docs, "learned").count() == 60
+    rows = [pq.read_metadata(file).num_rows for file in glob.glob(f"{scratch}/model/blocks/*.parquet")]
+    assert sum(rows) > 4 and max(rows) == 1  # readers hold all rows of a file at once
+
+
 # Made-up personal data: no real cards, people or keys.
 PERSONAL = ("card 4539578763621486, again 4539-5787-6362-1486; born 1984-02-29, 31/12/1999 or 12/31/1999 at 10.1.2.3; "
             'call +1 (974) 555-3436 or mail ann.b7@mail.example.com, token = "04dbebab91ab85687d33eeaaf9ac699e1188f962"')
